@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from billwise.config import DEFAULT_CONFIG
+from billwise.plans import audits, model_checks, profiling, reports, source_checks, suite
 from billwise.plans.models import BillingModels
 
 
@@ -81,3 +82,281 @@ def fct_churn_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_customer_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer: lifetime paid EUR, plan mix, strongest status, exclusion flag."""
     return models_at(spark, data_dir).dim_customer_ltv
+
+
+# Warn-level source checks.
+
+
+def source_not_null_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL counts for the raw columns declared not NULL."""
+    return source_checks.source_not_null_checks(models_at(spark, data_dir).raw)
+
+
+def source_unique_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw key values that occur more than once."""
+    return source_checks.source_unique_checks(models_at(spark, data_dir).raw)
+
+
+def source_accepted_values_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw enumerated values outside their accepted lists."""
+    m = models_at(spark, data_dir)
+    return source_checks.source_accepted_values_checks(m.raw, m.cfg)
+
+
+def source_relationship_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw child rows whose key matches no raw parent."""
+    return source_checks.source_relationship_checks(models_at(spark, data_dir).raw)
+
+
+def source_positive_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw prices and amounts that are not positive."""
+    return source_checks.source_positive_checks(models_at(spark, data_dir).raw)
+
+
+def source_email_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw emails without the email shape."""
+    return source_checks.source_email_check(models_at(spark, data_dir).raw_customers)
+
+
+def customer_created_by_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw customers created after the cutoff."""
+    m = models_at(spark, data_dir)
+    return source_checks.customer_created_by_cutoff(m.raw_customers, m.cfg)
+
+
+def customer_created_before_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers whose first raw subscription starts before their creation date."""
+    m = models_at(spark, data_dir)
+    return source_checks.customer_created_before_subscription(m.raw_customers, m.raw_subscriptions, m.cfg)
+
+
+def subscription_end_after_start(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw subscriptions ending before they start."""
+    m = models_at(spark, data_dir)
+    return source_checks.subscription_end_after_start(m.raw_subscriptions, m.cfg)
+
+
+def subscription_dates_by_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw subscriptions starting or ending after the cutoff."""
+    m = models_at(spark, data_dir)
+    return source_checks.subscription_dates_by_cutoff(m.raw_subscriptions, m.cfg)
+
+
+def no_invoice_after_cancellation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw invoices dated after their raw subscription's end date."""
+    m = models_at(spark, data_dir)
+    return source_checks.no_invoice_after_cancellation(m.raw_invoices, m.raw_subscriptions, m.cfg)
+
+
+# Error-level assertions and model checks.
+
+
+def sources_not_empty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw tables that delivered no rows."""
+    return audits.sources_not_empty(spark, models_at(spark, data_dir).raw)
+
+
+def no_invoice_after_trusted_cancellation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable invoices after their subscription's trusted end date."""
+    return audits.no_invoice_after_trusted_cancellation(models_at(spark, data_dir))
+
+
+def invoices_dispositioned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw invoices missing from, extra in, or in both of usable and quarantined."""
+    return audits.invoices_dispositioned(models_at(spark, data_dir))
+
+
+def subscriptions_dispositioned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct raw subscriptions missing from, extra in, or in both outputs."""
+    return audits.subscriptions_dispositioned(models_at(spark, data_dir))
+
+
+def paid_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Source paid EUR against MRR, quarantined paid and paid after the cutoff."""
+    return audits.paid_revenue_bridge(models_at(spark, data_dir))
+
+
+def paid_revenue_conserved(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A row when paid revenue does not reconcile to the cent."""
+    return audits.paid_revenue_conserved(models_at(spark, data_dir))
+
+
+def ltv_reconciles_to_mrr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A row when lifetime value plus unattributed revenue differs from MRR."""
+    return audits.ltv_reconciles_to_mrr(models_at(spark, data_dir))
+
+
+def churn_reconciles_to_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A row when churn totals differ from an independent raw selection."""
+    return audits.churn_reconciles_to_source(models_at(spark, data_dir))
+
+
+def ltv_covers_all_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer ids missing from or extra in the lifetime-value mart."""
+    return audits.ltv_covers_all_customers(models_at(spark, data_dir))
+
+
+def monthly_marts_cover_spine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly mart keys missing from or extra to the spine grid."""
+    return audits.monthly_marts_cover_spine(models_at(spark, data_dir))
+
+
+def invoice_month_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscription-months with more than one usable invoice."""
+    return audits.invoice_month_uniqueness(models_at(spark, data_dir))
+
+
+def staging_range_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Out-of-range prices, amounts and mart measures."""
+    return model_checks.staging_range_checks(models_at(spark, data_dir))
+
+
+def model_not_null_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL counts for model columns declared not NULL."""
+    return model_checks.model_not_null_checks(models_at(spark, data_dir))
+
+
+def model_unique_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated values in model columns declared unique."""
+    return model_checks.model_unique_checks(models_at(spark, data_dir))
+
+
+def model_accepted_values_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model values outside their accepted lists."""
+    return model_checks.model_accepted_values_checks(models_at(spark, data_dir))
+
+
+def model_shape_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Email shape, country codes and usable invoices pointing to usable subscriptions."""
+    return model_checks.model_shape_checks(models_at(spark, data_dir))
+
+
+# The suite.
+
+
+def run_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All 101 checks with severity, failures and status."""
+    return suite.run_checks(spark, models_at(spark, data_dir).checkpointed())
+
+
+def check_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pass, warn and error totals of the suite."""
+    return suite.suite_summary(run_checks(spark, data_dir))
+
+
+def source_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 28 warn-level source diagnostics with failure counts."""
+    return suite.source_diagnostics(spark, models_at(spark, data_dir))
+
+
+# Profiles of the raw exports.
+
+
+def raw_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact repeats of business columns in each raw table."""
+    return profiling.raw_duplicate_rows(models_at(spark, data_dir).raw)
+
+
+def malformed_value_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw dates and amounts that cannot be typed."""
+    m = models_at(spark, data_dir)
+    return profiling.malformed_value_scan(m.raw, m.cfg)
+
+
+def normalized_value_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw spellings of enumerated columns with their normalised form."""
+    m = models_at(spark, data_dir)
+    return profiling.normalized_value_variants(m.raw, m.cfg)
+
+
+def conflicting_subscription_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscription ids held by several typed rows."""
+    return reports.conflicting_subscription_versions(models_at(spark, data_dir))
+
+
+# Reports.
+
+
+def row_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row accounting from raw to usable."""
+    return reports.row_funnel(models_at(spark, data_dir))
+
+
+def mixed_status_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers with an active subscription whose newest one is not active."""
+    return reports.mixed_status_customers(models_at(spark, data_dir))
+
+
+def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 25 customers with the highest lifetime paid revenue."""
+    return reports.top_customers(models_at(spark, data_dir))
+
+
+def status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers and share per current status."""
+    return reports.status_distribution(models_at(spark, data_dir))
+
+
+def revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers and lifetime revenue by country."""
+    return reports.revenue_by_country(models_at(spark, data_dir))
+
+
+def quarantine_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every quarantined row as (id, reason)."""
+    return reports.quarantine_ledger(models_at(spark, data_dir))
+
+
+def mrr_monthly_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MRR per plan as columns, one row per month."""
+    return reports.mrr_monthly_pivot(models_at(spark, data_dir))
+
+
+def mrr_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First, latest and peak month figures and total revenue."""
+    return reports.mrr_headlines(models_at(spark, data_dir))
+
+
+def plan_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each plan's billed revenue and share."""
+    return reports.plan_revenue_share(models_at(spark, data_dir))
+
+
+def churn_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total churn and churn in the latest 12 months."""
+    return reports.churn_summary(models_at(spark, data_dir))
+
+
+def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of revenue held by the ten highest-paying customers."""
+    return reports.revenue_concentration(models_at(spark, data_dir))
+
+
+def subscription_state_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable subscriptions and contractual MRR per state."""
+    return reports.subscription_state_counts(models_at(spark, data_dir))
+
+
+def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined rows and value per entity and reason."""
+    return reports.reject_reason_counts(models_at(spark, data_dir))
+
+
+def unattributed_paid_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid revenue with no known customer, per subscription."""
+    return reports.unattributed_paid_revenue(models_at(spark, data_dir))
+
+
+def approx_paying_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct paying subscriptions per month and plan."""
+    return reports.approx_paying_subscriptions(models_at(spark, data_dir))
+
+
+def report_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline figures of the report, as one row."""
+    return reports.report_figures(models_at(spark, data_dir))
+
+
+def report_payload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nested report document as one JSON value."""
+    return reports.report_payload(models_at(spark, data_dir))

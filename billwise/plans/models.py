@@ -115,6 +115,25 @@ class BillingModels:
             self.cfg,
         )
 
+    def checkpointed(self) -> "BillingModels":
+        """A copy whose base tables are materialised with a reliable checkpoint.
+
+        Many checks and reports read the two base tables; materialising them
+        once cuts the lineage, types every column (so a malformed value fails
+        here, before anything is published) and lets each later job start from
+        the stored rows. The checkpoint folder is the session's shared
+        ``spark.checkpoint.dir``.
+        """
+        from billwise.session import work_root
+
+        work_root(self.raw_subscriptions.sparkSession)
+        out = BillingModels(self.raw, self.cfg)
+        base_subs = self.base_subscriptions.checkpoint(eager=True)
+        out.__dict__["base_subscriptions"] = base_subs
+        base_inv = staging.base_invoices(self.raw_invoices, base_subs, self.cfg).checkpoint(eager=True)
+        out.__dict__["base_invoices"] = base_inv
+        return out
+
     def model(self, name: str) -> DataFrame:
         if name not in MODEL_NAMES:
             raise KeyError(name)
