@@ -8,6 +8,7 @@ so the caller decides when and where to run it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from billwise.config import DEFAULT_CONFIG
 from billwise.plans import audits, model_checks, profiling, reports, source_checks, suite
@@ -360,3 +361,124 @@ def report_figures(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nested report document as one JSON value."""
     return reports.report_payload(models_at(spark, data_dir))
+
+
+# Refresh, loads and streams. These write under the session's shared work
+# folder (spark.checkpoint.dir), each run in a new sub-folder.
+
+
+def refresh_billing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshot, build, check and publish; one row per mart with the outcome."""
+    from billwise.plans.refresh import refresh_billing as run_refresh
+
+    m = models_at(spark, data_dir)
+    return run_refresh(spark, m.raw, cfg=m.cfg).as_frame(spark)
+
+
+def _run_folder(spark: SparkSession, kind: str) -> str:
+    from billwise.session import work_root
+    from billwise.sources.files import new_run_id
+
+    return f"{work_root(spark)}/{kind}/{new_run_id()}"
+
+
+def stream_invoice_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream raw invoices into usable and quarantine sinks; returns both sinks' rows."""
+    from billwise.sources.raw import read_raw_table, table_path
+    from billwise.streaming.invoices import read_sink, start_invoice_quarantine
+
+    run = _run_folder(spark, "invoice_stream")
+    query = start_invoice_quarantine(
+        spark,
+        table_path(data_dir, "raw_invoices"),
+        read_raw_table(spark, data_dir, "raw_subscriptions"),
+        f"{run}/sinks",
+        f"{run}/checkpoint",
+    )
+    query.awaitTermination()
+    return read_sink(spark, f"{run}/sinks")
+
+
+def stream_mrr_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream raw invoices into running MRR totals; returns the resulting MRR mart."""
+    from billwise.sources.raw import read_raw_table, table_path
+    from billwise.streaming.invoices import mrr_from_updates, start_mrr_stream
+
+    run = _run_folder(spark, "mrr_stream")
+    raw_subs = read_raw_table(spark, data_dir, "raw_subscriptions")
+    query = start_mrr_stream(spark, table_path(data_dir, "raw_invoices"), raw_subs, f"{run}/updates", f"{run}/checkpoint")
+    query.awaitTermination()
+    return mrr_from_updates(spark, f"{run}/updates", raw_subs)
+
+
+def incremental_raw_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream each raw table into an append-only snapshot; returns one profile row per table."""
+    from billwise.sources.raw import RAW_TABLES, table_path
+    from billwise.streaming.incremental import snapshot_profile, start_incremental_load
+
+    run = _run_folder(spark, "incremental")
+    out = None
+    for table in RAW_TABLES:
+        snap = f"{run}/{table}"
+        start_incremental_load(spark, table, table_path(data_dir, table), snap, f"{run}/_checkpoints/{table}").awaitTermination()
+        part = snapshot_profile(spark, table, snap)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+# Loads from external stand-ins: these take the prepared input location.
+
+
+def ingest_raw_exports_from(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Load the raw_*.csv exports in ``export_dir`` into a new raw snapshot; rows per table."""
+    from billwise.sources.csv import ingest_exports
+
+    return ingest_exports(spark, export_dir, _run_folder(spark, "csv_snapshot"))
+
+
+def snapshot_source_tables_from(spark: SparkSession, url: str, tables: dict[str, str]) -> DataFrame:
+    """Copy source-database tables into a new raw snapshot and verify each copy.
+
+    ``tables`` maps each table to the key column its parallel range reads split
+    on. Returns rows written and whether the copy equals the source as a
+    multiset of rows over all columns.
+    """
+    from billwise.sources.jdbc import jdbc_snapshot
+    from billwise.sources.sinks import commit_run, replace_load
+    from billwise.sources.files import new_run_id
+
+    root = _run_folder(spark, "db_snapshot")
+    run_id = new_run_id()
+    read = jdbc_snapshot(spark, url, tables, key_columns=tables)
+    results = []
+    for table, df in read.items():
+        path = replace_load(df, root, table, run_id)
+        written = spark.read.parquet(path)
+        source = spark.read.jdbc(url, table)
+        matched = written.exceptAll(source).isEmpty() and source.exceptAll(written).isEmpty()
+        results.append((table, written.count(), bool(matched)))
+    commit_run(spark, root, run_id, list(read))
+    return spark.createDataFrame(results, "source_table string, rows bigint, matched boolean")
+
+
+def bootstrap_billing_from(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Load the CSV exports, run the full refresh and return the one-screen summary."""
+    from billwise.plans.refresh import bootstrap_summary
+    from billwise.plans.refresh import refresh_billing as run_refresh
+    from billwise.sources.csv import csv_ingest
+
+    raw_text = csv_ingest(spark, export_dir)
+    snapshot_root = _run_folder(spark, "bootstrap")
+    from billwise.sources.raw import RAW_TABLES
+    from billwise.sources.sinks import commit_run, replace_load, run_path
+    from billwise.sources.files import new_run_id
+
+    run_id = new_run_id()
+    for table in RAW_TABLES:
+        loaded = raw_text[table].withColumn("_loaded_at", F.current_timestamp()).withColumn(
+            "_row_id", F.lit(None).cast("string")
+        )
+        replace_load(loaded, f"{snapshot_root}/raw", table, run_id)
+    commit_run(spark, f"{snapshot_root}/raw", run_id, list(RAW_TABLES))
+    raw = {t: spark.read.parquet(run_path(f"{snapshot_root}/raw", t, run_id)) for t in RAW_TABLES}
+    return bootstrap_summary(run_refresh(spark, raw, root=snapshot_root))

@@ -57,8 +57,13 @@ def int_month_spine(stg_subs: DataFrame, stg_inv: DataFrame, cfg: BillingConfig)
     invoice date of any status. Empty when there is no activity or it starts
     after the cutoff month.
     """
-    first_start = stg_subs.agg(F.min("start_date").alias("_s"))
     first_invoice = stg_inv.agg(F.min("invoice_date").alias("_i"))
+    return month_spine(stg_subs, first_invoice, cfg)
+
+
+def month_spine(stg_subs: DataFrame, first_invoice: DataFrame, cfg: BillingConfig) -> DataFrame:
+    """The spine from usable subscriptions and a one-row frame ``_i``, the first invoice date."""
+    first_start = stg_subs.agg(F.min("start_date").alias("_s"))
     first_month = F.trunc(F.least(F.col("_s"), F.col("_i")), "month")
     stop = F.lit(cfg.cutoff_month)
     bounds = first_start.crossJoin(first_invoice).select(first_month.alias("_first"))
@@ -86,9 +91,18 @@ def fct_mrr_monthly_by_plan(
     customer is unknown is included; months outside the spine are not.
     """
     per_sub = _paid_per_subscription(stg_inv, cfg, "invoice_month")
+    return mrr_from_subscription_months(per_sub, stg_subs, spine)
+
+
+def mrr_from_subscription_months(per_sub: DataFrame, stg_subs: DataFrame, spine: DataFrame) -> DataFrame:
+    """The MRR mart from paid EUR (``_eur``) and counts (``_n``) per subscription and month.
+
+    Rows with no paid invoice (``_n`` = 0) may be present and do not count.
+    """
     subs = stg_subs.select("subscription_id", "plan_name")
+    paid = per_sub.filter(F.col("_n") > 0)
     facts = (
-        per_sub.join(subs, "subscription_id", "inner")
+        paid.join(subs, "subscription_id", "inner")
         .groupBy(F.col("invoice_month").alias("revenue_month"), "plan_name")
         .agg(
             F.sum("_eur").alias("mrr_eur"),

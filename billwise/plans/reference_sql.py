@@ -38,3 +38,26 @@ def named_sql(name: str) -> str:
 
 def available() -> list[str]:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem != "billing_models")
+
+
+MODEL_QUERIES = (
+    "base_subscriptions",
+    "base_invoices",
+    "stg_customers",
+    "stg_subscriptions",
+    "stg_invoices",
+    "rej_subscriptions",
+    "rej_invoices",
+    "int_paid_invoices",
+    "int_month_spine",
+    "fct_mrr_monthly_by_plan",
+    "fct_churn_monthly",
+    "dim_customer_ltv",
+)
+
+
+def all_reference_sql() -> dict[str, str]:
+    """Reference SQL for every query that has it: the models and each ``sql/<query>.sql``."""
+    out = {name: model_sql(name) for name in MODEL_QUERIES}
+    out.update({name: named_sql(name) for name in available()})
+    return out
