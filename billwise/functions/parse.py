@@ -34,11 +34,16 @@ def is_valid_decimal(text: Column, precision: int, scale: int = 2) -> Column:
 
 
 def strict_date(c: str | Column, label: str, fmt: str = "yyyy-MM-dd") -> Column:
-    """Trimmed ISO date text as a date; blank is NULL, malformed text raises."""
+    """Trimmed ISO date text as a date; blank is NULL, malformed text raises.
+
+    The text is parsed once; the same parsed value both validates and is
+    returned, so each value costs one regex match and one parse.
+    """
     text = blank_to_null(c)
+    parsed = F.try_to_date(text, fmt)
     return (
         F.when(text.isNull(), F.lit(None).cast("date"))
-        .when(is_valid_date(text, fmt), F.to_date(text, fmt))
+        .when(text.rlike(ISO_DATE_PATTERN) & parsed.isNotNull(), parsed)
         .otherwise(F.raise_error(F.concat(F.lit(f"malformed date in {label}: "), text)))
     )
 
@@ -50,9 +55,10 @@ def strict_decimal(c: str | Column, precision: int, label: str, scale: int = 2)
     """
     text = blank_to_null(c)
     target = decimal_type(precision, scale)
+    parsed = text.try_cast(target)
     return (
         F.when(text.isNull(), F.lit(None).cast(target))
-        .when(is_valid_decimal(text, precision, scale), text.cast(target))
+        .when(text.rlike(PLAIN_DECIMAL_PATTERN) & parsed.isNotNull(), parsed)
         .otherwise(F.raise_error(F.concat(F.lit(f"malformed amount in {label}: "), text)))
     )
 
@@ -63,4 +69,5 @@ def lenient_date(c: str | Column, fmt: str = "yyyy-MM-dd") -> Column:
     For diagnostics over raw data, which must report rather than fail.
     """
     text = blank_to_null(c)
-    return F.when(is_valid_date(text, fmt), F.to_date(text, fmt))
+    parsed = F.try_to_date(text, fmt)
+    return F.when(text.rlike(ISO_DATE_PATTERN), parsed)

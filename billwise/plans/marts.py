@@ -50,6 +50,27 @@ def _paid_per_subscription(stg_inv: DataFrame, cfg: BillingConfig, *keys: str) -
     )
 
 
+def subscription_months(stg_inv: DataFrame, cfg: BillingConfig) -> DataFrame:
+    """Usable invoices reduced to one row per subscription id and invoice month.
+
+    ``_eur`` and ``_n`` are paid EUR and paid invoices up to the cutoff;
+    ``_first_date`` is the earliest invoice date of any status. Both the month
+    spine and the MRR mart read this one aggregate, so a plan that needs both
+    classifies the invoices once and reuses the shuffle.
+    """
+    counted = (F.col("status") == "paid") & (F.col("invoice_date") <= F.lit(cfg.cutoff))
+    return stg_inv.groupBy("subscription_id", "invoice_month").agg(
+        F.sum(F.when(counted, F.col("amount_eur"))).alias("_eur"),
+        F.count_if(counted).alias("_n"),
+        F.min("invoice_date").alias("_first_date"),
+    )
+
+
+def spine_from_subscription_months(stg_subs: DataFrame, sub_months: DataFrame, cfg: BillingConfig) -> DataFrame:
+    """The month spine from usable subscriptions and ``subscription_months``."""
+    return month_spine(stg_subs, sub_months.agg(F.min("_first_date").alias("_i")), cfg)
+
+
 def int_month_spine(stg_subs: DataFrame, stg_inv: DataFrame, cfg: BillingConfig) -> DataFrame:
     """Every month from the first usable activity through the cutoff month.
 

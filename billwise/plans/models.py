@@ -89,14 +89,18 @@ class BillingModels:
     def int_paid_invoices(self) -> DataFrame:
         return marts.int_paid_invoices(self.stg_invoices, self.stg_subscriptions, self.cfg)
 
+    @cached_property
+    def subscription_months(self) -> DataFrame:
+        return marts.subscription_months(self.stg_invoices, self.cfg)
+
     @cached_property
     def int_month_spine(self) -> DataFrame:
-        return marts.int_month_spine(self.stg_subscriptions, self.stg_invoices, self.cfg)
+        return marts.spine_from_subscription_months(self.stg_subscriptions, self.subscription_months, self.cfg)
 
     @cached_property
     def fct_mrr_monthly_by_plan(self) -> DataFrame:
-        return marts.fct_mrr_monthly_by_plan(
-            self.stg_invoices, self.stg_subscriptions, self.int_month_spine, self.cfg
+        return marts.mrr_from_subscription_months(
+            self.subscription_months, self.stg_subscriptions, self.int_month_spine
         )
 
     @cached_property
