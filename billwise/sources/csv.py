@@ -17,6 +17,8 @@ CSV_OPTIONS = {
     "mode": "FAILFAST",
     "nullValue": "",
     "enforceSchema": "false",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
@@ -71,5 +73,7 @@ def write_export(df: DataFrame, path: str) -> None:
         .option("escape", '"')
         .option("emptyValue", "")
         .option("nullValue", "")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
