@@ -482,3 +482,8 @@ def bootstrap_billing_from(spark: SparkSession, export_dir: str) -> DataFrame:
     commit_run(spark, f"{snapshot_root}/raw", run_id, list(RAW_TABLES))
     raw = {t: spark.read.parquet(run_path(f"{snapshot_root}/raw", t, run_id)) for t in RAW_TABLES}
     return bootstrap_summary(run_refresh(spark, raw, root=snapshot_root))
+
+
+def subscription_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid EUR, paid invoices and first invoice date per subscription and invoice month."""
+    return models_at(spark, data_dir).subscription_months
