@@ -51,9 +51,25 @@ def table_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}.parquet"
 
 
+def spread_small_input(df: DataFrame, parallelism: int) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster can run in parallel.
+
+    Large inputs split into many more tasks than there are cores and are
+    returned unchanged. A small input stored as one file (or one row group)
+    would otherwise be typed by a single task; it is spread round-robin. Spark
+    sorts rows before a round-robin repartition, so a retried task receives the
+    same rows, and the repartition needs no column, so column pruning still
+    reaches the scan.
+    """
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism)
+
+
 def read_raw_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Read one raw table from ``root`` with its fixed schema (no inference)."""
-    return spark.read.schema(raw_schema(table)).parquet(table_path(root, table))
+    df = spark.read.schema(raw_schema(table)).parquet(table_path(root, table))
+    return spread_small_input(df, spark.sparkContext.defaultParallelism)
 
 
 def read_raw_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
