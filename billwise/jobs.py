@@ -462,26 +462,28 @@ def snapshot_source_tables_from(spark: SparkSession, url: str, tables: dict[str,
 
 
 def bootstrap_billing_from(spark: SparkSession, export_dir: str) -> DataFrame:
-    """Load the CSV exports, run the full refresh and return the one-screen summary."""
+    """Load the CSV exports, run the full refresh and return the one-screen summary.
+
+    Rows loaded from the exports get the load time; exports carry no row ids.
+    """
     from billwise.plans.refresh import bootstrap_summary
     from billwise.plans.refresh import refresh_billing as run_refresh
     from billwise.sources.csv import csv_ingest
-
-    raw_text = csv_ingest(spark, export_dir)
-    snapshot_root = _run_folder(spark, "bootstrap")
+    from billwise.sources.files import new_run_id
     from billwise.sources.raw import RAW_TABLES
     from billwise.sources.sinks import commit_run, replace_load, run_path
-    from billwise.sources.files import new_run_id
 
+    raw_text = csv_ingest(spark, export_dir)
+    root = _run_folder(spark, "bootstrap")
     run_id = new_run_id()
     for table in RAW_TABLES:
-        loaded = raw_text[table].withColumn("_loaded_at", F.current_timestamp()).withColumn(
-            "_row_id", F.lit(None).cast("string")
+        loaded = raw_text[table].withColumns(
+            {"_loaded_at": F.current_timestamp(), "_row_id": F.lit(None).cast("string")}
         )
-        replace_load(loaded, f"{snapshot_root}/raw", table, run_id)
-    commit_run(spark, f"{snapshot_root}/raw", run_id, list(RAW_TABLES))
-    raw = {t: spark.read.parquet(run_path(f"{snapshot_root}/raw", t, run_id)) for t in RAW_TABLES}
-    return bootstrap_summary(run_refresh(spark, raw, root=snapshot_root))
+        replace_load(loaded, f"{root}/raw", table, run_id)
+    commit_run(spark, f"{root}/raw", run_id, list(RAW_TABLES))
+    raw = {t: spark.read.parquet(run_path(f"{root}/raw", t, run_id)) for t in RAW_TABLES}
+    return bootstrap_summary(run_refresh(spark, raw, root=root))
 
 
 def subscription_months(spark: SparkSession, data_dir: str) -> DataFrame:
