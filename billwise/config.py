@@ -39,6 +39,11 @@ class BillingConfig:
     source_currencies: tuple[str, ...] = ("EUR",)
     # ISO date pattern used when reading date text.
     date_format: str = "yyyy-MM-dd"
+    # A subscription id is hot when it holds at least this share of all
+    # invoices; its invoices are then spread over salt_buckets join tasks.
+    hot_key_share: float = 0.01
+    hot_key_limit: int = 100
+    salt_buckets: int = 32
 
     @property
     def cutoff_month(self) -> dt.date:

@@ -14,6 +14,7 @@ from billwise.functions.money import MONEY_TYPE, fx_rate, money_sum, to_cents
 from billwise.functions.parse import strict_date, strict_decimal
 from billwise.functions.text import lower_trim, trim_spaces, upper_trim
 from billwise.operators.checks import matching_pairs, multiset_difference
+from billwise.operators.joins import salted_join
 from billwise.plans.marts import churned_subscriptions
 from billwise.plans.models import BillingModels
 from billwise.sources.raw import BUSINESS_COLUMNS, RAW_TABLES
@@ -35,8 +36,11 @@ def no_invoice_after_trusted_cancellation(m: BillingModels) -> DataFrame:
     ends = m.stg_subscriptions.filter(F.col("end_date").isNotNull()).select(
         F.col("subscription_id").alias("_sid"), "end_date"
     )
+    joined = salted_join(
+        m.stg_invoices, ends, "subscription_id", "_sid", "inner", m.hot_subscription_ids, m.cfg.salt_buckets
+    )
     return (
-        m.stg_invoices.join(ends, F.col("subscription_id") == F.col("_sid"), "inner")
+        joined
         .filter(F.col("invoice_date") > F.col("end_date"))
         .select("invoice_id", "subscription_id", "invoice_date", "end_date")
     )

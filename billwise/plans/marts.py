@@ -10,12 +10,15 @@ key. The result equals aggregating ``int_paid_invoices`` row by row.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billwise.config import BillingConfig
 from billwise.functions.money import MONEY_TYPE, money_sum
 from billwise.operators.cleaning import zero_fill
+from billwise.operators.joins import salted_join
 
 
 def paid_by_cutoff(stg_inv: DataFrame, cfg: BillingConfig) -> DataFrame:
@@ -23,14 +26,18 @@ def paid_by_cutoff(stg_inv: DataFrame, cfg: BillingConfig) -> DataFrame:
     return stg_inv.filter((F.col("status") == "paid") & (F.col("invoice_date") <= F.lit(cfg.cutoff)))
 
 
-def int_paid_invoices(stg_inv: DataFrame, stg_subs: DataFrame, cfg: BillingConfig) -> DataFrame:
+def int_paid_invoices(
+    stg_inv: DataFrame, stg_subs: DataFrame, cfg: BillingConfig, hot_ids: Sequence[str] = ()
+) -> DataFrame:
     """Paid invoices up to the cutoff with their subscription's customer and plan.
 
     One row per invoice and matching usable subscription row; subscription
-    state does not matter, so paused and cancelled subscriptions count.
+    state does not matter, so paused and cancelled subscriptions count. The
+    invoices of hot subscription ids are salted across join tasks.
     """
-    subs = stg_subs.select("subscription_id", "customer_id", "plan_name")
-    return paid_by_cutoff(stg_inv, cfg).join(subs, "subscription_id", "inner").select(
+    subs = stg_subs.select(F.col("subscription_id").alias("_sid"), "customer_id", "plan_name")
+    joined = salted_join(paid_by_cutoff(stg_inv, cfg), subs, "subscription_id", "_sid", "inner", hot_ids, cfg.salt_buckets)
+    return joined.select(
         "invoice_id",
         "subscription_id",
         "customer_id",

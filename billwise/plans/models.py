@@ -61,9 +61,16 @@ class BillingModels:
     def base_subscriptions(self) -> DataFrame:
         return staging.base_subscriptions(self.raw_subscriptions, self.cfg)
 
+    @cached_property
+    def hot_subscription_ids(self) -> list[str]:
+        """Subscription ids carrying a large share of the invoices (a short, bounded list)."""
+        return staging.hot_subscription_ids(self.raw_invoices, self.cfg)
+
     @cached_property
     def base_invoices(self) -> DataFrame:
-        return staging.base_invoices(self.raw_invoices, self.base_subscriptions, self.cfg)
+        return staging.base_invoices(
+            self.raw_invoices, self.base_subscriptions, self.cfg, self.hot_subscription_ids
+        )
 
     @cached_property
     def stg_customers(self) -> DataFrame:
@@ -87,7 +94,9 @@ class BillingModels:
 
     @cached_property
     def int_paid_invoices(self) -> DataFrame:
-        return marts.int_paid_invoices(self.stg_invoices, self.stg_subscriptions, self.cfg)
+        return marts.int_paid_invoices(
+            self.stg_invoices, self.stg_subscriptions, self.cfg, self.hot_subscription_ids
+        )
 
     @cached_property
     def subscription_months(self) -> DataFrame:
@@ -134,7 +143,10 @@ class BillingModels:
         out = BillingModels(self.raw, self.cfg)
         base_subs = self.base_subscriptions.checkpoint(eager=True)
         out.__dict__["base_subscriptions"] = base_subs
-        base_inv = staging.base_invoices(self.raw_invoices, base_subs, self.cfg).checkpoint(eager=True)
+        out.__dict__["hot_subscription_ids"] = self.hot_subscription_ids
+        base_inv = staging.base_invoices(
+            self.raw_invoices, base_subs, self.cfg, self.hot_subscription_ids
+        ).checkpoint(eager=True)
         out.__dict__["base_invoices"] = base_inv
         return out
 

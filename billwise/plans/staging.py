@@ -17,6 +17,7 @@ from billwise.functions.money import MONEY_TYPE
 from billwise.functions.parse import strict_date, strict_decimal
 from billwise.functions.text import blank_to_null, is_valid_email, lower_trim, trim_spaces, upper_trim
 from billwise.operators.cleaning import classify_rows, convert_currency, dedup_exact, split_quarantine
+from billwise.operators.joins import find_hot_keys, salted_join
 from billwise.sources.raw import BUSINESS_COLUMNS
 
 SUBSCRIPTION_COLUMNS = (
@@ -96,20 +97,25 @@ def typed_invoices(raw_inv: DataFrame, cfg: BillingConfig, extra: Sequence[str]
 
 
 def classify_invoices(
-    typed_inv: DataFrame, base_subs: DataFrame, cfg: BillingConfig, extra: Sequence[str] = ()
+    typed_inv: DataFrame,
+    base_subs: DataFrame,
+    cfg: BillingConfig,
+    extra: Sequence[str] = (),
+    hot_ids: Sequence[str] = (),
 ) -> DataFrame:
     """Attach each typed invoice to its subscription rows and give it a reject reason.
 
     Each matching base subscription row yields one output row, so conflicting
     versions of one subscription id multiply its invoices, and no match gives
-    one row. The join is an equi-join on the trimmed id; a hot subscription id
-    is split across tasks by adaptive skew handling.
+    one row. The join is an equi-join on the trimmed id; the invoices of the
+    ``hot_ids`` (see ``hot_subscription_ids``) are salted over
+    ``cfg.salt_buckets`` tasks, and adaptive execution splits any other skew.
     """
     parents = base_subs.select(
         F.col("subscription_id").alias("_parent_id"),
         F.col("reject_reason").alias("_parent_reason"),
     )
-    joined = typed_inv.join(parents, typed_inv["subscription_id"] == parents["_parent_id"], "left")
+    joined = salted_join(typed_inv, parents, "subscription_id", "_parent_id", "left", hot_ids, cfg.salt_buckets)
     amount, status = F.col("amount"), F.col("status")
     rules = [
         ("missing_invoice_date", F.col("invoice_date").isNull()),
@@ -123,9 +129,18 @@ def classify_invoices(
     return classify_rows(joined, rules).select(*INVOICE_COLUMNS, *extra)
 
 
-def base_invoices(raw_inv: DataFrame, base_subs: DataFrame, cfg: BillingConfig) -> DataFrame:
+def hot_subscription_ids(raw_inv: DataFrame, cfg: BillingConfig) -> list[str]:
+    """Trimmed subscription ids holding at least ``cfg.hot_key_share`` of the invoices (bounded list)."""
+    return find_hot_keys(raw_inv, trim_spaces("subscription_id"), cfg.hot_key_share, cfg.hot_key_limit)
+
+
+def base_invoices(
+    raw_inv: DataFrame, base_subs: DataFrame, cfg: BillingConfig, hot_ids: Sequence[str] | None = None
+) -> DataFrame:
     """Typed raw invoices in EUR, each classified against its parent subscription."""
-    return classify_invoices(typed_invoices(raw_inv, cfg), base_subs, cfg)
+    if hot_ids is None:
+        hot_ids = hot_subscription_ids(raw_inv, cfg)
+    return classify_invoices(typed_invoices(raw_inv, cfg), base_subs, cfg, hot_ids=hot_ids)
 
 
 def stg_customers(raw_cust: DataFrame, base_subs: DataFrame, cfg: BillingConfig) -> DataFrame:
