@@ -44,6 +44,9 @@ class BillingConfig:
     hot_key_share: float = 0.01
     hot_key_limit: int = 100
     salt_buckets: int = 32
+    # Hot keys are looked for only when the invoices are estimated at this many
+    # bytes or more; smaller inputs are joined by broadcast or a few tasks anyway.
+    hot_key_min_bytes: int = 8 * 1024**3
 
     @property
     def cutoff_month(self) -> dt.date:

@@ -20,6 +20,11 @@ SALT = "_salt"
 SALT_OTHER = "_salt_other"
 
 
+def estimated_size_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate for ``df``, from file metadata; runs no job."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def find_hot_keys(df: DataFrame, key: str | Column, min_share: float, max_keys: int) -> list:
     """Non-NULL key values holding at least ``min_share`` of ``df``'s rows.
 

@@ -17,7 +17,7 @@ from billwise.functions.money import MONEY_TYPE
 from billwise.functions.parse import strict_date, strict_decimal
 from billwise.functions.text import blank_to_null, is_valid_email, lower_trim, trim_spaces, upper_trim
 from billwise.operators.cleaning import classify_rows, convert_currency, dedup_exact, split_quarantine
-from billwise.operators.joins import find_hot_keys, salted_join
+from billwise.operators.joins import estimated_size_bytes, find_hot_keys, salted_join
 from billwise.sources.raw import BUSINESS_COLUMNS
 
 SUBSCRIPTION_COLUMNS = (
@@ -130,7 +130,14 @@ def classify_invoices(
 
 
 def hot_subscription_ids(raw_inv: DataFrame, cfg: BillingConfig) -> list[str]:
-    """Trimmed subscription ids holding at least ``cfg.hot_key_share`` of the invoices (bounded list)."""
+    """Trimmed subscription ids holding at least ``cfg.hot_key_share`` of the invoices (bounded list).
+
+    Skew only costs time when the invoices are spread over many tasks, so
+    inputs estimated below ``cfg.hot_key_min_bytes`` skip the counting pass
+    and join without salt.
+    """
+    if estimated_size_bytes(raw_inv) < cfg.hot_key_min_bytes:
+        return []
     return find_hot_keys(raw_inv, trim_spaces("subscription_id"), cfg.hot_key_share, cfg.hot_key_limit)
 
 

@@ -47,4 +47,9 @@ def test_invoices_with_forced_hot_ids_match(spark):
         a = [tuple(r) for r in forced.model(name).collect()]
         b = [tuple(r) for r in plain.model(name).collect()]
         assert not diff_rows(a, b), name
-    assert "S0000000001" in m.hot_subscription_ids
+    from billwise.config import BillingConfig
+    from billwise.plans import staging
+
+    eager = BillingConfig(hot_key_min_bytes=0)
+    assert "S0000000001" in staging.hot_subscription_ids(raw["raw_invoices"], eager)
+    assert m.hot_subscription_ids == []
