@@ -16,7 +16,8 @@ from billwise.plans.models import BillingModels
 
 
 def models_at(spark: SparkSession, data_dir: str) -> BillingModels:
-    return BillingModels.from_path(spark, data_dir, DEFAULT_CONFIG)
+    """The models over ``data_dir``; the classified subscriptions are stored once when first used."""
+    return BillingModels.from_path(spark, data_dir, DEFAULT_CONFIG, materialize_subscriptions=True)
 
 
 # Staging and quarantine models.

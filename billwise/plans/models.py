@@ -37,13 +37,33 @@ MART_NAMES = ("fct_mrr_monthly_by_plan", "fct_churn_monthly", "dim_customer_ltv"
 class BillingModels:
     """The billing model graph over ``raw`` (raw_customers, raw_subscriptions, raw_invoices)."""
 
-    def __init__(self, raw: dict[str, DataFrame], cfg: BillingConfig = DEFAULT_CONFIG):
+    def __init__(
+        self,
+        raw: dict[str, DataFrame],
+        cfg: BillingConfig = DEFAULT_CONFIG,
+        materialize_subscriptions: bool = False,
+    ):
+        """``materialize_subscriptions`` stores the classified subscriptions once.
+
+        Most models read the classified subscriptions in several branches of one
+        plan, and Catalyst pushes different filters and columns into each, so the
+        branches cannot share a shuffle. Storing them once with a reliable
+        checkpoint (in the session's ``spark.checkpoint.dir``) turns those
+        branches into reads of one small stored table.
+        """
         self.raw = raw
         self.cfg = cfg
+        self.materialize_subscriptions = materialize_subscriptions
 
     @classmethod
-    def from_path(cls, spark: SparkSession, root: str, cfg: BillingConfig = DEFAULT_CONFIG) -> "BillingModels":
-        return cls(read_raw_tables(spark, root), cfg)
+    def from_path(
+        cls,
+        spark: SparkSession,
+        root: str,
+        cfg: BillingConfig = DEFAULT_CONFIG,
+        materialize_subscriptions: bool = False,
+    ) -> "BillingModels":
+        return cls(read_raw_tables(spark, root), cfg, materialize_subscriptions)
 
     @property
     def raw_customers(self) -> DataFrame:
@@ -59,7 +79,13 @@ class BillingModels:
 
     @cached_property
     def base_subscriptions(self) -> DataFrame:
-        return staging.base_subscriptions(self.raw_subscriptions, self.cfg)
+        base = staging.base_subscriptions(self.raw_subscriptions, self.cfg)
+        if not self.materialize_subscriptions:
+            return base
+        from billwise.session import work_root
+
+        work_root(self.raw_subscriptions.sparkSession)
+        return base.checkpoint(eager=True)
 
     @cached_property
     def hot_subscription_ids(self) -> list[str]:
@@ -140,8 +166,10 @@ class BillingModels:
         from billwise.session import work_root
 
         work_root(self.raw_subscriptions.sparkSession)
-        out = BillingModels(self.raw, self.cfg)
-        base_subs = self.base_subscriptions.checkpoint(eager=True)
+        out = BillingModels(self.raw, self.cfg, materialize_subscriptions=True)
+        base_subs = self.base_subscriptions
+        if not self.materialize_subscriptions:
+            base_subs = base_subs.checkpoint(eager=True)
         out.__dict__["base_subscriptions"] = base_subs
         out.__dict__["hot_subscription_ids"] = self.hot_subscription_ids
         base_inv = staging.base_invoices(
