@@ -238,7 +238,7 @@ def model_shape_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 101 checks with severity, failures and status."""
-    return suite.run_checks(spark, models_at(spark, data_dir).checkpointed())
+    return suite.run_checks(spark, models_at(spark, data_dir).materialized())
 
 
 def check_summary(spark: SparkSession, data_dir: str) -> DataFrame:

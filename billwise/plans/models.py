@@ -8,6 +8,8 @@ once as the same logical plan, so Spark can reuse their shuffles.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +35,16 @@ MODEL_NAMES = (
 
 MART_NAMES = ("fct_mrr_monthly_by_plan", "fct_churn_monthly", "dim_customer_ltv")
 
+# Models stored by ``BillingModels.materialized``, in dependency levels: the
+# models of one level depend only on earlier levels and are written concurrently.
+STORED_LEVELS = (
+    ("base_subscriptions",),
+    ("base_invoices",),
+    ("int_paid_invoices", "subscription_months"),
+    ("int_month_spine",),
+    MART_NAMES,
+)
+
 
 class BillingModels:
     """The billing model graph over ``raw`` (raw_customers, raw_subscriptions, raw_invoices)."""
@@ -47,9 +59,9 @@ class BillingModels:
 
         Most models read the classified subscriptions in several branches of one
         plan, and Catalyst pushes different filters and columns into each, so the
-        branches cannot share a shuffle. Storing them once with a reliable
-        checkpoint (in the session's ``spark.checkpoint.dir``) turns those
-        branches into reads of one small stored table.
+        branches cannot share a shuffle. Writing them once as a Parquet table
+        under the session's shared ``spark.checkpoint.dir`` turns those branches
+        into reads of one stored table.
         """
         self.raw = raw
         self.cfg = cfg
@@ -83,9 +95,12 @@ class BillingModels:
         if not self.materialize_subscriptions:
             return base
         from billwise.session import work_root
+        from billwise.sources.files import new_run_id
 
-        work_root(self.raw_subscriptions.sparkSession)
-        return base.checkpoint(eager=True)
+        spark = self.raw_subscriptions.sparkSession
+        path = f"{work_root(spark)}/models/{new_run_id()}/base_subscriptions"
+        base.write.mode("errorifexists").parquet(path)
+        return spark.read.parquet(path)
 
     @cached_property
     def hot_subscription_ids(self) -> list[str]:
@@ -154,28 +169,40 @@ class BillingModels:
             self.cfg,
         )
 
-    def checkpointed(self) -> "BillingModels":
-        """A copy whose base tables are materialised with a reliable checkpoint.
-
-        Many checks and reports read the two base tables; materialising them
-        once cuts the lineage, types every column (so a malformed value fails
-        here, before anything is published) and lets each later job start from
-        the stored rows. The checkpoint folder is the session's shared
-        ``spark.checkpoint.dir``.
+    def materialized(
+        self, folder: str | None = None, path_of: Callable[[str], str] | None = None
+    ) -> "BillingModels":
+        """A copy whose shared models are written once as Parquet tables and read back.
+
+        Many checks and reports read the same models; storing the base tables,
+        the paid-invoice base, the spine and the marts once cuts the lineage,
+        types every column (so a malformed value fails here, before anything is
+        published), and lets every later job read stored columns with pruning
+        and pushdown. Tables go to a new folder under the session's shared
+        ``spark.checkpoint.dir`` unless ``folder`` is given; ``path_of`` can
+        place individual models elsewhere (the refresh puts the marts straight
+        into their unpublished run folders).
         """
         from billwise.session import work_root
+        from billwise.sources.files import new_run_id
 
-        work_root(self.raw_subscriptions.sparkSession)
-        out = BillingModels(self.raw, self.cfg, materialize_subscriptions=True)
-        base_subs = self.base_subscriptions
-        if not self.materialize_subscriptions:
-            base_subs = base_subs.checkpoint(eager=True)
-        out.__dict__["base_subscriptions"] = base_subs
+        spark = self.raw_subscriptions.sparkSession
+        root = (folder or f"{work_root(spark)}/models/{new_run_id()}").rstrip("/")
+        out = BillingModels(self.raw, self.cfg)
         out.__dict__["hot_subscription_ids"] = self.hot_subscription_ids
-        base_inv = staging.base_invoices(
-            self.raw_invoices, base_subs, self.cfg, self.hot_subscription_ids
-        ).checkpoint(eager=True)
-        out.__dict__["base_invoices"] = base_inv
+
+        def store(name: str) -> DataFrame:
+            path = path_of(name) if path_of else f"{root}/{name}"
+            getattr(out, name).write.mode("errorifexists").parquet(path)
+            return spark.read.parquet(path)
+
+        with ThreadPoolExecutor(max_workers=max(len(level) for level in STORED_LEVELS)) as pool:
+            for level in STORED_LEVELS:
+                # Plans are built here, in this thread; only the writes run in the pool.
+                for name in level:
+                    getattr(out, name)
+                stored = dict(zip(level, pool.map(store, level)))
+                out.__dict__.update(stored)
         return out
 
     def model(self, name: str) -> DataFrame:

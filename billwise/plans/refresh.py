@@ -7,10 +7,12 @@ suite and publishes the three marts only when no error-level check fails:
    and everything after reads that copy, so the run sees one consistent input.
 2. Every typed raw value is scanned; a malformed date or amount fails the run
    before anything is built or published.
-3. The base tables are checkpointed, the suite runs over them, and its 101
+3. The shared models are stored once, the marts straight into a new,
+   unpublished run folder; the suite runs over the stored rows and its 101
    result rows come back to the caller.
-4. With no error-level failure, the marts are written to a new run folder and
-   committed; otherwise the earlier published marts stay as they were.
+4. With no error-level failure the run is committed, which publishes exactly
+   the mart rows that were checked; otherwise the earlier published marts
+   stay as they were.
 
 Every write goes to a fresh folder, so a rerun, a retried task or a restart
 after a crash never appends to or corrupts earlier output.
@@ -28,7 +30,7 @@ from billwise.plans import profiling, reports, suite
 from billwise.plans.models import MART_NAMES, BillingModels
 from billwise.sources.files import new_run_id
 from billwise.sources.raw import RAW_TABLES, raw_schema
-from billwise.sources.sinks import commit_run, publish, replace_load, run_path
+from billwise.sources.sinks import commit_run, replace_load, run_path
 from billwise.session import work_root
 
 
@@ -74,20 +76,23 @@ def refresh_billing(
         sample = ", ".join(f"{r.source_table}.{r.column_name}={r.value!r}" for r in malformed)
         raise MalformedInputError(f"malformed raw values, nothing published: {sample}")
 
-    models = BillingModels(snapshot, cfg).checkpointed()
+    # Marts are written straight into their run folders, unpublished until the
+    # run is committed; everything else goes to the run's work folder.
+    mart_root = f"{root}/marts"
+
+    def path_of(name: str) -> str:
+        return run_path(mart_root, name, run_id) if name in MART_NAMES else f"{root}/models/{run_id}/{name}"
+
+    models = BillingModels(snapshot, cfg).materialized(path_of=path_of)
     # The suite result is bounded (one row per check), so it is taken once to
     # the driver and handed back as a small frame.
     suite_rows = suite.run_checks(spark, models)
     checks = spark.createDataFrame(suite_rows.collect(), suite_rows.schema)
     errors = checks.filter(F.col("status") == "error").count()
 
-    marts = {name: models.model(name) for name in MART_NAMES}
+    mart_rows = {name: models.model(name).count() for name in MART_NAMES}
     if errors == 0:
-        publish(spark, f"{root}/marts", marts, run_id)
-        stored = {name: spark.read.parquet(run_path(f"{root}/marts", name, run_id)) for name in MART_NAMES}
-        mart_rows = {name: stored[name].count() for name in MART_NAMES}
-    else:
-        mart_rows = {name: marts[name].count() for name in MART_NAMES}
+        commit_run(spark, mart_root, run_id, list(MART_NAMES))
     return RefreshResult(run_id, errors == 0, int(errors), checks, mart_rows, models)
 
 
