@@ -100,6 +100,26 @@ def count_violations(df: DataFrame, checks: Mapping[str, Column], name_col: str
     return counts.select(F.inline(pairs))
 
 
+REPEAT_CHUNK = 65536
+
+
+def repeat_rows(df: DataFrame, count_col: str, chunk: int = REPEAT_CHUNK) -> DataFrame:
+    """Each row repeated ``count_col`` times, without building one huge array per row.
+
+    Rows are first expanded into chunks of at most ``chunk`` repeats and the
+    chunks spread across tasks, then each chunk is expanded. No task holds an
+    array longer than ``max(chunk, count / chunk)`` elements.
+    """
+    n = F.col(count_col)
+    chunks = df.select(
+        "*", F.explode(F.sequence(F.lit(0), F.floor((n - 1) / chunk).cast("bigint"))).alias("_chunk")
+    ).repartition("_chunk", *[c for c in df.columns if c != count_col])
+    size = F.least(F.lit(chunk).cast("bigint"), n - F.col("_chunk") * chunk)
+    return chunks.select("*", F.explode(F.sequence(F.lit(1).cast("bigint"), size)).alias("_i")).drop(
+        "_chunk", "_i", count_col
+    )
+
+
 def multiset_difference(
     left: DataFrame,
     right: DataFrame,
@@ -113,18 +133,15 @@ def multiset_difference(
     Emits ``(missing, key)`` once per occurrence in ``left`` beyond its count in
     ``right`` and ``(extra, key)`` once per occurrence in ``right`` beyond
     ``left``. One signed count per key replaces two EXCEPT ALL passes; rows are
-    expanded only for the excess.
+    expanded only for the excess, in bounded chunks.
     """
     signed = left.select(F.col(key).alias(out_key), F.lit(1).alias("_d")).unionByName(
         right.select(F.col(key).alias(out_key), F.lit(-1).alias("_d"))
     )
     net = signed.groupBy(out_key).agg(F.sum("_d").alias("_net")).filter(F.col("_net") != 0)
     problem = F.when(F.col("_net") > 0, F.lit(missing)).otherwise(F.lit(extra))
-    return net.select(
-        problem.alias("problem"),
-        F.col(out_key),
-        F.explode(F.sequence(F.lit(1), F.abs(F.col("_net")))).alias("_i"),
-    ).drop("_i")
+    excess = net.select(problem.alias("problem"), F.col(out_key), F.abs(F.col("_net")).cast("bigint").alias("_n"))
+    return repeat_rows(excess, "_n")
 
 
 def matching_pairs(left: DataFrame, right: DataFrame, key: str, label: str = "both", out_key: str = "id") -> DataFrame:
@@ -142,11 +159,10 @@ def matching_pairs(left: DataFrame, right: DataFrame, key: str, label: str = "bo
         .agg(F.sum("_l").alias("_nl"), F.sum("_r").alias("_nr"))
         .filter((F.col("_nl") > 0) & (F.col("_nr") > 0))
     )
-    return counts.select(
-        F.lit(label).alias("problem"),
-        F.col(out_key),
-        F.explode(F.sequence(F.lit(1), F.col("_nl") * F.col("_nr"))).alias("_i"),
-    ).drop("_i")
+    pairs = counts.select(
+        F.lit(label).alias("problem"), F.col(out_key), (F.col("_nl") * F.col("_nr")).cast("bigint").alias("_n")
+    )
+    return repeat_rows(pairs, "_n")
 
 
 def status_of(failures: Column, severity: str) -> Column:

@@ -30,7 +30,7 @@ from billwise.plans import profiling, reports, suite
 from billwise.plans.models import MART_NAMES, BillingModels
 from billwise.sources.files import new_run_id
 from billwise.sources.raw import RAW_TABLES, raw_schema
-from billwise.sources.sinks import commit_run, replace_load, run_path
+from billwise.sources.sinks import commit_run, publish, replace_load, run_path
 from billwise.session import work_root
 
 
@@ -99,3 +99,31 @@ def refresh_billing(
 def bootstrap_summary(result: RefreshResult) -> DataFrame:
     """The one-screen summary after a refresh, from the freshly built marts."""
     return reports.billing_summary(result.models)
+
+
+VIEW_MODELS = (
+    "base_subscriptions",
+    "base_invoices",
+    "stg_customers",
+    "stg_subscriptions",
+    "stg_invoices",
+    "rej_subscriptions",
+    "rej_invoices",
+    "int_paid_invoices",
+    "int_month_spine",
+)
+
+
+def publish_marts(spark: SparkSession, models: BillingModels, root: str) -> str:
+    """Store the three marts as a new published run and expose every other model as a view.
+
+    The marts are written under ``root`` and committed together; the staging,
+    quarantine and intermediate models become temporary views named after
+    them, so SQL users can query every layer. Returns the run id.
+    """
+    run_id = publish(spark, root, {name: models.model(name) for name in MART_NAMES})
+    for name in VIEW_MODELS:
+        models.model(name).createOrReplaceTempView(name)
+    for name in MART_NAMES:
+        spark.read.parquet(run_path(root, name, run_id)).createOrReplaceTempView(name)
+    return run_id

@@ -351,14 +351,18 @@ def report_figures(m: BillingModels) -> DataFrame:
     )
 
 
-def report_payload(m: BillingModels, top_k: int = 25, ledger_preview: int = 100) -> DataFrame:
+def report_payload(
+    m: BillingModels, top_k: int = 25, ledger_preview: int = 100, country_limit: int = 250
+) -> DataFrame:
     """One nested report document (``report`` as JSON) with fixed orders.
 
     Sections: counts, monthly MRR by plan, monthly churn, the top customers,
     customers per status, the country breakdown and the quarantine. The
-    monthly series are bounded by months x plans; the quarantine section gives
-    the count per reason and the first rows of the ordered ledger, because the
-    full ledger grows with the data and is its own query.
+    monthly series are bounded by months x plans. Country text is unchecked,
+    so the breakdown lists the ``country_limit`` highest-revenue countries and
+    ``countries`` gives how many there are. The quarantine section gives the
+    count per reason and the first rows of the ordered ledger, because the full
+    ledger grows with the data and is its own query.
     """
     mrr = m.fct_mrr_monthly_by_plan.agg(
         F.array_sort(
@@ -390,7 +394,9 @@ def report_payload(m: BillingModels, top_k: int = 25, ledger_preview: int = 100)
     status = status_distribution(m).agg(
         F.map_from_entries(F.array_sort(F.collect_list(F.struct("current_status", "customers")))).alias("status")
     )
-    country = revenue_by_country(m).agg(
+    countries = revenue_by_country(m)
+    country_total = countries.agg(F.count(F.lit(1)).cast("bigint").alias("countries"))
+    country = countries.limit(country_limit).agg(
         F.collect_list(
             F.struct(
                 (-F.col("revenue_eur")).alias("_o"),
@@ -407,7 +413,7 @@ def report_payload(m: BillingModels, top_k: int = 25, ledger_preview: int = 100)
         F.array_sort(F.collect_list(F.struct("reason", "id"))).alias("first_rows")
     )
     counts = row_funnel(m).select(F.struct("*").alias("counts"))
-    doc = _cross([counts, mrr, churn, ltv, status, country, reasons, preview])
+    doc = _cross([counts, mrr, churn, ltv, status, country, country_total, reasons, preview])
     document = F.struct(
         "counts",
         "mrr",
@@ -415,6 +421,7 @@ def report_payload(m: BillingModels, top_k: int = 25, ledger_preview: int = 100)
         "ltv",
         "status",
         "country",
+        "countries",
         F.struct(
             (F.col("counts.rej_subscriptions") + F.col("counts.rej_invoices")).alias("rows"),
             F.col("by_reason"),

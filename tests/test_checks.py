@@ -65,3 +65,9 @@ def test_invoice_after_trusted_end_is_reported(spark):
     invs = [inv("I1", "S1", date="2026-03-01")]
     m = BillingModels(raw_tables(spark, subscriptions=subs, invoices=invs))
     assert [r.invoice_id for r in audits.no_invoice_after_trusted_cancellation(m).collect()] == ["I1"]
+
+
+def test_repeat_rows_in_chunks(spark):
+    df = spark.createDataFrame([("a", 5), ("b", 1), ("c", 7)], "k string, n bigint")
+    out = C.repeat_rows(df, "n", chunk=2)
+    assert sorted(r.k for r in out.collect()) == ["a"] * 5 + ["b"] + ["c"] * 7
