@@ -22,6 +22,14 @@ def landing_copy(spark, raw_inv, chunks, folder):
         ordered.filter(F.col("_chunk") == i).drop("_chunk").coalesce(1).write.mode("append").parquet(folder)
 
 
+def stop_after_first_batch(query):
+    """Let a continuously triggered query commit at least one batch, then stop it."""
+    deadline = time.time() + 120
+    while not any(p["numInputRows"] > 0 for p in query.recentProgress) and time.time() < deadline:
+        time.sleep(0.5)
+    query.stop()
+
+
 def test_quarantine_stream_restart_exactly_once(spark):
     raw = read_raw_tables(spark, str(data_root() / "sf0.001"))
     run = tempfile.mkdtemp(prefix="stream-")
@@ -48,8 +56,11 @@ def test_mrr_stream_matches_batch(spark):
     run = tempfile.mkdtemp(prefix="mrr-")
     landing = f"{run}/landing"
     landing_copy(spark, raw["raw_invoices"], 3, landing)
-    for _ in range(2):
-        start_mrr_stream(spark, landing, raw["raw_subscriptions"], f"{run}/updates", f"{run}/ck", max_files_per_trigger=1).awaitTermination()
+    # Stop after the first batch, then restart and run to the end of the input.
+    stop_after_first_batch(
+        start_mrr_stream(spark, landing, raw["raw_subscriptions"], f"{run}/updates", f"{run}/ck", max_files_per_trigger=1, available_now=False)
+    )
+    start_mrr_stream(spark, landing, raw["raw_subscriptions"], f"{run}/updates", f"{run}/ck", max_files_per_trigger=1).awaitTermination()
     got = mrr_from_updates(spark, f"{run}/updates", raw["raw_subscriptions"])
     expected = BillingModels(raw).fct_mrr_monthly_by_plan
     assert not diff_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()])
@@ -60,8 +71,10 @@ def test_incremental_load_copies_each_row_once(spark):
     run = tempfile.mkdtemp(prefix="inc-")
     landing = f"{run}/landing"
     landing_copy(spark, raw["raw_customers"], 3, landing)
-    for _ in range(2):
-        start_incremental_load(spark, "raw_customers", landing, f"{run}/snap", f"{run}/ck", max_files_per_trigger=1).awaitTermination()
+    stop_after_first_batch(
+        start_incremental_load(spark, "raw_customers", landing, f"{run}/snap", f"{run}/ck", max_files_per_trigger=1, available_now=False)
+    )
+    start_incremental_load(spark, "raw_customers", landing, f"{run}/snap", f"{run}/ck", max_files_per_trigger=1).awaitTermination()
     prof = snapshot_profile(spark, "raw_customers", f"{run}/snap").collect()[0]
     assert prof.rows == raw["raw_customers"].count() == prof.distinct_row_ids
     snap = spark.read.parquet(f"{run}/snap")
