@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from billwise.plans import BillingModels
 from billwise.sources.raw import read_raw_tables
 from billwise.streaming.incremental import snapshot_profile, start_incremental_load
-from billwise.streaming.invoices import mrr_from_updates, read_sink, start_invoice_quarantine, start_mrr_stream
+from billwise.streaming.invoices import (
+    compact_updates,
+    mrr_from_updates,
+    read_sink,
+    start_invoice_quarantine,
+    start_mrr_stream,
+)
 from billwise.testing import diff_rows
 
 from conftest import data_root
@@ -60,10 +66,17 @@ def test_mrr_stream_matches_batch(spark):
     stop_after_first_batch(
         start_mrr_stream(spark, landing, raw["raw_subscriptions"], f"{run}/updates", f"{run}/ck", max_files_per_trigger=1, available_now=False)
     )
+    # Fold the first batches into a snapshot; readers merge it with the later batches.
+    assert compact_updates(spark, f"{run}/updates", f"{run}/compacted") >= 0
     start_mrr_stream(spark, landing, raw["raw_subscriptions"], f"{run}/updates", f"{run}/ck", max_files_per_trigger=1).awaitTermination()
-    got = mrr_from_updates(spark, f"{run}/updates", raw["raw_subscriptions"])
+    got = mrr_from_updates(spark, f"{run}/updates", raw["raw_subscriptions"], compacted=f"{run}/compacted")
     expected = BillingModels(raw).fct_mrr_monthly_by_plan
     assert not diff_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()])
+    plain = mrr_from_updates(spark, f"{run}/updates", raw["raw_subscriptions"])
+    assert not diff_rows([tuple(r) for r in plain.collect()], [tuple(r) for r in expected.collect()])
+    compact_updates(spark, f"{run}/updates", f"{run}/compacted")
+    again = mrr_from_updates(spark, f"{run}/updates", raw["raw_subscriptions"], compacted=f"{run}/compacted")
+    assert not diff_rows([tuple(r) for r in again.collect()], [tuple(r) for r in expected.collect()])
 
 
 def test_incremental_load_copies_each_row_once(spark):
