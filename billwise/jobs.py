@@ -107,7 +107,8 @@ def source_accepted_values_checks(spark: SparkSession, data_dir: str) -> DataFra
 
 def source_relationship_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw child rows whose key matches no raw parent."""
-    return source_checks.source_relationship_checks(models_at(spark, data_dir).raw)
+    m = models_at(spark, data_dir)
+    return source_checks.source_relationship_checks(m.raw, m.hot_subscription_ids, m.cfg.salt_buckets)
 
 
 def source_positive_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +148,7 @@ def subscription_dates_by_cutoff(spark: SparkSession, data_dir: str) -> DataFram
 def no_invoice_after_cancellation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw invoices dated after their raw subscription's end date."""
     m = models_at(spark, data_dir)
-    return source_checks.no_invoice_after_cancellation(m.raw_invoices, m.raw_subscriptions, m.cfg)
+    return source_checks.no_invoice_after_cancellation(m.raw_invoices, m.raw_subscriptions, m.cfg, m.hot_subscription_ids)
 
 
 # Error-level assertions and model checks.

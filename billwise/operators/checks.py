@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billwise.functions.text import col_of, is_valid_email
+from billwise.operators.joins import salted_join
 
 
 def check_not_null(df: DataFrame, col: str) -> DataFrame:
@@ -65,15 +66,16 @@ def check_accepted_range(df: DataFrame, col: str, min_value=None, max_value=None
     return df.filter(range_violation(col, min_value, max_value, inclusive))
 
 
-def check_relationship(child: DataFrame, col: str, parent: DataFrame, field: str) -> DataFrame:
+def check_relationship(
+    child: DataFrame, col: str, parent: DataFrame, field: str, hot_keys: Sequence = (), buckets: int = 32
+) -> DataFrame:
     """Child rows whose non-NULL key matches no parent value exactly.
 
-    The parent keys are reduced to distinct values first, then anti-joined.
+    The parent keys are reduced to distinct values first, then anti-joined;
+    child rows of ``hot_keys`` are salted over ``buckets`` tasks.
     """
     keys = parent.select(F.col(field).alias("_parent_key")).distinct()
-    return child.filter(F.col(col).isNotNull()).join(
-        keys, F.col(col) == F.col("_parent_key"), "left_anti"
-    )
+    return salted_join(child.filter(F.col(col).isNotNull()), keys, col, "_parent_key", "left_anti", hot_keys, buckets)
 
 
 def check_expression(df: DataFrame, predicate: Column) -> DataFrame:

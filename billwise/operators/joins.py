@@ -61,9 +61,13 @@ def salted_join(
 ) -> DataFrame:
     """``big`` joined to ``small`` on ``big_key == small_key``, hot keys split over buckets.
 
-    ``how`` is ``inner`` or ``left`` (rows of ``big`` kept). With no hot keys
-    this is the plain join.
+    ``how`` is one of the joins that are decided per ``big`` row: ``inner``,
+    ``left``, ``left_semi`` or ``left_anti``. Each salted ``big`` row meets all
+    of its ``small`` matches in its own bucket, so every one of these gives the
+    plain join's rows. With no hot keys this is the plain join.
     """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"salted_join keeps rows of the large side; {how!r} is not supported")
     cond_plain = big[big_key] == small[small_key]
     if not hot_keys or buckets <= 1:
         return big.join(small, cond_plain, how)
@@ -81,4 +85,5 @@ def salted_join(
         ),
     )
     cond = (big_salted[big_key] == small_salted[small_key]) & (big_salted[SALT] == small_salted[SALT_OTHER])
-    return big_salted.join(small_salted, cond, how).drop(SALT, SALT_OTHER)
+    joined = big_salted.join(small_salted, cond, how)
+    return joined.drop(SALT, SALT_OTHER) if how in ("inner", "left") else joined.drop(SALT)

@@ -154,7 +154,9 @@ def model_shape_checks(m: BillingModels) -> DataFrame:
     country = m.stg_customers.filter(F.col("country").isNotNull() & ~is_country_code("country")).select(
         F.lit(SHAPE_CHECKS[1]).alias("check_name"), F.col("customer_id").alias("id"), F.col("country").alias("value")
     )
-    orphans = check_relationship(m.stg_invoices, "subscription_id", m.stg_subscriptions, "subscription_id").select(
+    orphans = check_relationship(
+        m.stg_invoices, "subscription_id", m.stg_subscriptions, "subscription_id", m.hot_subscription_ids, m.cfg.salt_buckets
+    ).select(
         F.lit(SHAPE_CHECKS[2]).alias("check_name"),
         F.col("invoice_id").alias("id"),
         F.col("subscription_id").alias("value"),

@@ -7,6 +7,8 @@ refresh; they describe the quality of the source.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from billwise.operators.checks import (
     count_violations,
     status_of,
 )
+from billwise.operators.joins import salted_join
 
 # Raw columns declared not NULL, per table.
 SOURCE_NOT_NULL = {
@@ -82,11 +85,17 @@ def source_accepted_values_checks(raw: dict[str, DataFrame], cfg: BillingConfig)
     return out
 
 
-def source_relationship_checks(raw: dict[str, DataFrame]) -> DataFrame:
-    """Child rows whose non-NULL raw key matches no raw parent key exactly."""
+def source_relationship_checks(
+    raw: dict[str, DataFrame], hot_subscription_ids: Sequence[str] = (), buckets: int = 32
+) -> DataFrame:
+    """Child rows whose non-NULL raw key matches no raw parent key exactly.
+
+    Invoices of hot subscription ids are salted across tasks.
+    """
     out = None
     for child, col, parent, field in SOURCE_RELATIONSHIPS:
-        orphans = check_relationship(raw[child], col, raw[parent], field).select(
+        hot = hot_subscription_ids if child == "raw_invoices" else ()
+        orphans = check_relationship(raw[child], col, raw[parent], field, hot, buckets).select(
             F.lit(child).alias("source_table"),
             F.lit(col).alias("column_name"),
             F.col(col).alias("value"),
@@ -181,7 +190,9 @@ def subscription_dates_by_cutoff(raw_subs: DataFrame, cfg: BillingConfig) -> Dat
     ).select("subscription_id", "start_date", "end_date", "status")
 
 
-def no_invoice_after_cancellation(raw_inv: DataFrame, raw_subs: DataFrame, cfg: BillingConfig) -> DataFrame:
+def no_invoice_after_cancellation(
+    raw_inv: DataFrame, raw_subs: DataFrame, cfg: BillingConfig, hot_subscription_ids: Sequence[str] = ()
+) -> DataFrame:
     """Raw invoices dated after their raw subscription's end date, whatever the status.
 
     Only subscriptions with an end date and invoices with a date can violate,
@@ -195,8 +206,8 @@ def no_invoice_after_cancellation(raw_inv: DataFrame, raw_subs: DataFrame, cfg:
     subs = raw_subs.select(
         "subscription_id", _raw_date("end_date", "raw_subscriptions.end_date", cfg).alias("end_date")
     ).filter(F.col("subscription_id").isNotNull() & F.col("end_date").isNotNull())
+    joined = salted_join(inv, subs, "_sid", "subscription_id", "inner", hot_subscription_ids, cfg.salt_buckets)
     return (
-        inv.join(subs, F.col("_sid") == F.col("subscription_id"), "inner")
-        .filter(F.col("invoice_date") > F.col("end_date"))
+        joined.filter(F.col("invoice_date") > F.col("end_date"))
         .select("invoice_id", "subscription_id", "invoice_date", "end_date")
     )

@@ -87,7 +87,10 @@ def warn_failures(spark: SparkSession, m: BillingModels) -> DataFrame:
         source_checks.source_not_null_checks(raw).select(dotted("not_null").alias("check_name"), "failures"),
         _count_by(source_checks.source_unique_checks(raw), dotted("unique")),
         _count_by(source_checks.source_accepted_values_checks(raw, cfg), dotted("accepted_values")),
-        _count_by(source_checks.source_relationship_checks(raw), dotted("relationships")),
+        _count_by(
+            source_checks.source_relationship_checks(raw, m.hot_subscription_ids, cfg.salt_buckets),
+            dotted("relationships"),
+        ),
         _count_by(source_checks.source_positive_checks(raw), dotted("positive")),
         _count(source_checks.source_email_check(m.raw_customers), "raw_customers.email.valid_email"),
         _count(source_checks.customer_created_by_cutoff(m.raw_customers, cfg), "customer_created_by_cutoff"),
@@ -98,7 +101,9 @@ def warn_failures(spark: SparkSession, m: BillingModels) -> DataFrame:
         _count(source_checks.subscription_end_after_start(m.raw_subscriptions, cfg), "subscription_end_after_start"),
         _count(source_checks.subscription_dates_by_cutoff(m.raw_subscriptions, cfg), "subscription_dates_by_cutoff"),
         _count(
-            source_checks.no_invoice_after_cancellation(m.raw_invoices, m.raw_subscriptions, cfg),
+            source_checks.no_invoice_after_cancellation(
+                m.raw_invoices, m.raw_subscriptions, cfg, m.hot_subscription_ids
+            ),
             "no_invoice_after_cancellation",
         ),
     ]

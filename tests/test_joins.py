@@ -28,7 +28,7 @@ def test_hot_keys_are_bounded(spark, sides):
     assert find_hot_keys(big.limit(0), "k", 0.5, 10) == []
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_equals_plain(spark, sides, how):
     big, small = sides
     plain = big.join(small, big["k"] == small["sk"], how)
@@ -53,3 +53,24 @@ def test_invoices_with_forced_hot_ids_match(spark):
     eager = BillingConfig(hot_key_min_bytes=0)
     assert "S0000000001" in staging.hot_subscription_ids(raw["raw_invoices"], eager)
     assert m.hot_subscription_ids == []
+
+
+def test_raw_checks_with_forced_hot_ids_match(spark):
+    from billwise.config import DEFAULT_CONFIG
+    from billwise.plans import source_checks
+
+    raw = read_raw_tables(spark, str(data_root() / "odd"))
+    hot = ["S0000000001", "S0000000002"]
+    for plain, salted in [
+        (
+            source_checks.source_relationship_checks(raw),
+            source_checks.source_relationship_checks(raw, hot, 8),
+        ),
+        (
+            source_checks.no_invoice_after_cancellation(raw["raw_invoices"], raw["raw_subscriptions"], DEFAULT_CONFIG),
+            source_checks.no_invoice_after_cancellation(
+                raw["raw_invoices"], raw["raw_subscriptions"], DEFAULT_CONFIG, hot
+            ),
+        ),
+    ]:
+        assert not diff_rows([tuple(r) for r in salted.collect()], [tuple(r) for r in plain.collect()])
