@@ -47,6 +47,8 @@ class BillingConfig:
     # Hot keys are looked for only when the invoices are estimated at this many
     # bytes or more; smaller inputs are joined by broadcast or a few tasks anyway.
     hot_key_min_bytes: int = 8 * 1024**3
+    # Share of invoice rows sampled to estimate which ids are hot.
+    hot_key_sample: float = 0.001
 
     @property
     def cutoff_month(self) -> dt.date:

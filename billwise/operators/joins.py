@@ -25,21 +25,34 @@ def estimated_size_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def find_hot_keys(df: DataFrame, key: str | Column, min_share: float, max_keys: int) -> list:
+def find_hot_keys(
+    df: DataFrame,
+    key: str | Column,
+    min_share: float,
+    max_keys: int,
+    sample_fraction: float | None = None,
+    seed: int = 29,
+) -> list:
     """Non-NULL key values holding at least ``min_share`` of ``df``'s rows.
 
     At most ``1 / min_share`` keys can qualify, and no more than ``max_keys``
     are returned, so the list taken to the driver is bounded whatever the data
-    size. Counting is one partial aggregation over the key column.
+    size. With ``sample_fraction`` the shares are estimated on a seeded sample,
+    which avoids aggregating every distinct key of a very large table; a key
+    holding a real share of the rows is all but certain to be seen. The list
+    only decides which keys are salted, so an estimate never changes a join's
+    result.
     """
     k = F.col(key) if isinstance(key, str) else key
-    total = df.count()
+    rows = df.select(k.alias("_k"))
+    if sample_fraction is not None and sample_fraction < 1.0:
+        rows = rows.sample(fraction=sample_fraction, seed=seed)
+    total = rows.count()
     if total == 0:
         return []
     threshold = max(2, int(total * min_share))
     counts = (
-        df.select(k.alias("_k"))
-        .filter(F.col("_k").isNotNull())
+        rows.filter(F.col("_k").isNotNull())
         .groupBy("_k")
         .agg(F.count(F.lit(1)).alias("_n"))
         .filter(F.col("_n") >= threshold)

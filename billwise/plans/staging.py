@@ -138,7 +138,9 @@ def hot_subscription_ids(raw_inv: DataFrame, cfg: BillingConfig) -> list[str]:
     """
     if estimated_size_bytes(raw_inv) < cfg.hot_key_min_bytes:
         return []
-    return find_hot_keys(raw_inv, trim_spaces("subscription_id"), cfg.hot_key_share, cfg.hot_key_limit)
+    return find_hot_keys(
+        raw_inv, trim_spaces("subscription_id"), cfg.hot_key_share, cfg.hot_key_limit, cfg.hot_key_sample
+    )
 
 
 def base_invoices(

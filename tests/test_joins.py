@@ -26,6 +26,7 @@ def test_hot_keys_are_bounded(spark, sides):
     assert find_hot_keys(big, "k", 0.5, 10) == ["H"]
     assert find_hot_keys(big, "k", 0.0001, 1) == ["H"]
     assert find_hot_keys(big.limit(0), "k", 0.5, 10) == []
+    assert find_hot_keys(big, "k", 0.5, 10, sample_fraction=0.5) == ["H"]
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -50,7 +51,7 @@ def test_invoices_with_forced_hot_ids_match(spark):
     from billwise.config import BillingConfig
     from billwise.plans import staging
 
-    eager = BillingConfig(hot_key_min_bytes=0)
+    eager = BillingConfig(hot_key_min_bytes=0, hot_key_sample=0.2)
     assert "S0000000001" in staging.hot_subscription_ids(raw["raw_invoices"], eager)
     assert m.hot_subscription_ids == []
 
