@@ -1,5 +1,6 @@
 """Each check passes on good rows and reports deliberately damaged rows."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from billwise.operators import checks as C
@@ -71,3 +72,24 @@ def test_repeat_rows_in_chunks(spark):
     df = spark.createDataFrame([("a", 5), ("b", 1), ("c", 7)], "k string, n bigint")
     out = C.repeat_rows(df, "n", chunk=2)
     assert sorted(r.k for r in out.collect()) == ["a"] * 5 + ["b"] + ["c"] * 7
+
+
+def test_positive_check_reads_sign_from_text(spark):
+    from billwise.plans import source_checks
+
+    subs = [
+        sub("P1", price="0.004"),
+        sub("P2", price="-0.00"),
+        sub("P3", price="0"),
+        sub("P4", price=" +5 "),
+        sub("P5", price="00.10"),
+        sub("P6", price=None),
+        sub("P7", price="  "),
+        sub("P8", price="-29.00"),
+    ]
+    raw = raw_tables(spark, subscriptions=subs)
+    bad = sorted(r.value for r in source_checks.source_positive_checks(raw).collect())
+    assert bad == ["-0.00", "-29.00", "0"]
+    broken = raw_tables(spark, subscriptions=[sub("X", price="12,50")])
+    with pytest.raises(Exception):
+        source_checks.source_positive_checks(broken).collect()
