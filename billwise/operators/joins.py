@@ -21,8 +21,15 @@ SALT_OTHER = "_salt_other"
 
 
 def estimated_size_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate for ``df``, from file metadata; runs no job."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    """Catalyst's size estimate for ``df``, from file metadata; runs no job.
+
+    Returns 0 where the session does not expose the plan (such as a remote
+    client), which leaves joins unsalted and to adaptive execution.
+    """
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return 0
 
 
 def find_hot_keys(

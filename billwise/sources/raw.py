@@ -61,7 +61,12 @@ def spread_small_input(df: DataFrame, parallelism: int) -> DataFrame:
     same rows, and the repartition needs no column, so column pruning still
     reaches the scan.
     """
-    if df.rdd.getNumPartitions() >= parallelism:
+    try:
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (such as remote clients) read the scan as it is.
+        return df
+    if splits >= parallelism:
         return df
     return df.repartition(parallelism)
 
@@ -69,7 +74,11 @@ def spread_small_input(df: DataFrame, parallelism: int) -> DataFrame:
 def read_raw_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Read one raw table from ``root`` with its fixed schema (no inference)."""
     df = spark.read.schema(raw_schema(table)).parquet(table_path(root, table))
-    return spread_small_input(df, spark.sparkContext.defaultParallelism)
+    try:
+        parallelism = spark.sparkContext.defaultParallelism
+    except Exception:
+        return df
+    return spread_small_input(df, parallelism)
 
 
 def read_raw_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
