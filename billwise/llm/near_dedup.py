@@ -121,7 +121,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: int = SIMILARIT
     wanted = bands.select("set_key", F.coalesce("first_id", F.lit(-1)).alias("_id")).distinct()
     texts = docs.select(F.coalesce("doc_id", F.lit(-1)).alias("_id"), "text")
     sets = stored(
-        texts.join(wanted.select("_id").distinct(), "_id", "left_semi")
+        texts.join(wanted.select("_id").distinct().hint("merge"), "_id", "left_semi")
         .select("text")
         .mapInArrow(functools.partial(_sets_task, words=words), "set_key binary, shingles array<bigint>")
         .where("set_key is not null")

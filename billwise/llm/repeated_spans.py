@@ -150,7 +150,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, gram: int = GRAM) -> D
     shared = stored(shared.select("text_id", "first", "windows", "same", (F.col("mixed") & (F.col("nth") == 1)).alias("compare")), "shared-runs")
     # Edges of repeats: one of each content is compared window by window with the others of its key.
     wanted = shared.where("compare").groupBy("text_id").agg(F.collect_list(F.struct("first", "windows", "same")).alias("runs"))
-    hashes = long.join(wanted, "text_id").mapInArrow(
+    hashes = long.join(wanted.hint("merge"), "text_id").mapInArrow(
         functools.partial(_windows_task, window=window), "text_id bigint, first bigint, settled boolean, hash bigint"
     )
     edges = (
@@ -168,7 +168,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, gram: int = GRAM) -> D
         .select("text_id", F.col("runs.first").alias("first"), F.col("runs.windows").alias("windows"))
     )
     return (
-        rows.join(repeated, "text_id", "left")
+        rows.join(repeated.hint("merge"), "text_id", "left")
         .select("doc_id", "text", "first", "windows")
         .mapInArrow(
             functools.partial(_cut_task, window=window),

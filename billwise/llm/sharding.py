@@ -96,7 +96,8 @@ def shuffle_into_shards(df: DataFrame, shards: int, seed: int = SEED) -> DataFra
         .join(first, ["shard", "_cell"])
         .select("_row", "shard", (F.col("_before") + F.col("_within") - 1).alias("slot"))
     )
-    return rows.join(slots, "_row").drop("_row")
+    # The exchange: rows move to their shards at every size, so that no plan depends on a table's size.
+    return rows.join(slots.hint("merge"), "_row").drop("_row")
 
 
 def sharded_documents(spark: SparkSession, folder: str, shards: int = 8) -> DataFrame:
