@@ -13,6 +13,7 @@
 from __future__ import annotations
 
 import functools
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,6 +31,7 @@ from billwise.llm.superminhash import band_hashes, signatures
 SIGNATURE = 200
 BAND_ROWS = 5
 SIMILARITY = 80  # per cent
+BITS = ("bits0", "bits1", "bits2", "bits3")
 
 
 def _set_keys(owner: np.ndarray, hashes: np.ndarray, sets: int) -> list[bytes | None]:
@@ -59,6 +61,19 @@ def _sketch_task(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.R
         )
 
 
+def _signature_bits(signature: np.ndarray) -> np.ndarray:
+    """The last bit of each component, packed in four 64-bit values: unlike components differ in half of the bits."""
+    bits = np.zeros((len(signature), 256), np.uint8)
+    bits[:, :SIGNATURE] = signature & np.uint64(1)
+    return np.packbits(bits, axis=1).view(np.int64)
+
+
+def _most_unlike_bits(similarity: int) -> int:
+    """Bits that signatures of linked sets differ in at most: seven standard deviations above the mean."""
+    p = (1 - similarity / 100) / 2
+    return math.ceil(SIGNATURE * p + 7 * math.sqrt(SIGNATURE * p * (1 - p)))
+
+
 def _sets_task(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for (texts,) in text_batches(batches, 64):
         owner, hashes = word_shingles(texts, words)
@@ -68,8 +83,9 @@ def _sets_task(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Rec
             [
                 pa.array(_set_keys(owner, hashes, len(texts)), pa.binary()),
                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(hashes.view(np.int64))),
+                *[pa.array(b) for b in _signature_bits(signatures(owner, hashes, len(texts), SIGNATURE)).T],
             ],
-            names=["set_key", "shingles"],
+            names=["set_key", "shingles", *BITS],
         )
 
 
@@ -123,10 +139,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: int = SIMILARIT
     sets = stored(
         texts.join(wanted.select("_id").distinct().hint("merge"), "_id", "left_semi")
         .select("text")
-        .mapInArrow(functools.partial(_sets_task, words=words), "set_key binary, shingles array<bigint>")
+        .mapInArrow(functools.partial(_sets_task, words=words), "set_key binary, shingles array<bigint>, " + ", ".join(f"{b} bigint" for b in BITS))
         .where("set_key is not null")
         .groupBy("set_key")
-        .agg(F.first("shingles").alias("shingles")),
+        .agg(*[F.first(c).alias(c) for c in ("shingles", *BITS)]),
         "shingle-sets",
     )
     to_hub = bands.where("set_key <> hub").groupBy(F.col("set_key").alias("a")).agg(F.min("hub").alias("b"))
@@ -137,12 +153,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: int = SIMILARIT
         "band", "set_key", "n", F.coalesce("root", "set_key").alias("root")
     )
     apart = apart.withColumn("low", F.min("root").over(same_band)).withColumn("top", F.max("root").over(same_band))
-    apart = stored(apart.where("top <> low").drop("top", "low"), "apart")
+    apart = stored(apart.where("top <> low").drop("top", "low").join(sets.select("set_key", *BITS), "set_key"), "apart")
     left, right = apart.alias("l"), apart.alias("r")
+    # Texts that share one common passage meet in many bands. Their signatures tell them apart before a pair is made.
+    unlike = sum((F.bit_count(F.col(f"l.{b}").bitwiseXOR(F.col(f"r.{b}"))) for b in BITS), F.lit(0))
     rest = (
         left.join(right, "band")
         .where("l.set_key < r.set_key and l.root <> r.root")
-        .where(100 * F.least("l.n", "r.n") >= similarity * F.greatest("l.n", "r.n"))
+        .where((100 * F.least("l.n", "r.n") >= similarity * F.greatest("l.n", "r.n")) & (unlike <= _most_unlike_bits(similarity)))
         .select(F.col("l.set_key").alias("a"), F.col("r.set_key").alias("b"))
         .distinct()
     )
