@@ -84,12 +84,12 @@ def _windows_task(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
                 start = at[here] - low
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(np.full(len(start), text_id)),
-                        pa.array(at[here]),
-                        pa.array(settled[here]),
+                        # Windows known to be repeated only stand for others to meet: their place isn't needed.
+                        pa.array(np.where(settled[here], 0, text_id)),
+                        pa.array(np.where(settled[here], -1, at[here]).astype(np.int32)),
                         pa.array(span_hashes(running, inverse, start, start + window).view(np.int64)),
                     ],
-                    names=["text_id", "first", "settled", "hash"],
+                    names=["text_id", "first", "hash"],
                 )
 
 
@@ -151,12 +151,12 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, gram: int = GRAM) -> D
     # Edges of repeats: one of each content is compared window by window with the others of its key.
     wanted = shared.where("compare").groupBy("text_id").agg(F.collect_list(F.struct("first", "windows", "same")).alias("runs"))
     hashes = long.join(wanted.hint("merge"), "text_id").mapInArrow(
-        functools.partial(_windows_task, window=window), "text_id bigint, first bigint, settled boolean, hash bigint"
+        functools.partial(_windows_task, window=window), "text_id bigint, first int, hash bigint"
     )
     edges = (
         hashes.withColumn("same", F.count(F.lit(1)).over(W.partitionBy("hash")))
-        .where("same > 1 and not settled")
-        .select("text_id", "first", F.lit(1).alias("windows"))
+        .where("same > 1 and first >= 0")
+        .select("text_id", F.col("first").cast("bigint").alias("first"), F.lit(1).alias("windows"))
     )
     repeated = (
         shared.where("same > 1")
