@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billwise.llm.common import read_table, text_batches
+from billwise.llm.common import read_table, spread_sample, text_batches
 
 # Bytes are grouped into 64 kinds: a letter in either case, a digit, white space, each ASCII mark, four kinds of others.
 _MARKS_OF_ASCII = [b for b in range(33, 127) if not chr(b).isalnum()]
@@ -40,7 +40,7 @@ MARKS = ("repeated", "duplicate", "capitals", "symbols", "digits")
 TERMS = PAIRS + 11 * len(MARKS) + 16
 DIMENSIONS = 48
 NEIGHBOURS = 25
-# Labelled documents used at most: the broadcast holds this many vectors of DIMENSIONS numbers.
+# Labelled documents used, about: the broadcast holds this many vectors of DIMENSIONS numbers.
 LABELLED_ROWS = 4000
 THRESHOLD = 0.3
 SYMBOLS = np.frombuffer(b"#*$%&|<>!@~^{}[]\\=_", np.uint8)
@@ -132,7 +132,7 @@ def learn(texts: list[str | None], labels: list[int], dimensions: int = DIMENSIO
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS) -> Neighbours | None:
-    """Learn from at most ``rows`` labelled documents, spread over the table; None if there are none.
+    """Learn from about ``rows`` labelled documents, spread over the table; None if there are none.
 
     ``labels`` has ``doc_id`` and ``quality``; rows with a null in either are left out.
     """
@@ -141,9 +141,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS) -
         labels.where(F.col("quality").isNotNull() & F.col("doc_id").isNotNull())
         .groupBy("doc_id")
         .agg(F.max("quality").alias("quality"))
-        .orderBy(F.xxhash64("doc_id", F.lit(3)), "doc_id")
-        .limit(rows)
     )
+    drawn = spread_sample(drawn, rows, "doc_id")
     found = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").collect()
     if not found:
         return None

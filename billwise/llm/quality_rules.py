@@ -18,9 +18,8 @@ from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from billwise.llm.common import read_table, text_batches
+from billwise.llm.common import read_table, spread_sample, text_batches
 
 SYMBOLS = "#*$%&|<>"
 # The white space that separates words: space, tab, line feed, vertical tab, form feed, carriage return.
@@ -124,9 +123,8 @@ def order_rules(texts: list[str | None], rules: tuple[Rule, ...] = RULES) -> Cas
 
 
 def fit_cascade(docs: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: int = SAMPLE_ROWS) -> Cascade:
-    """The cascade for ``docs``, measured on at most ``sample_rows`` documents spread over the table."""
-    spread = docs.select("text").withColumn("_at", F.xxhash64("text"))
-    sample = spread.orderBy("_at").limit(sample_rows).select("text")
+    """The cascade for ``docs``, measured on about ``sample_rows`` documents spread over the table."""
+    sample = spread_sample(docs.select("doc_id", "text"), sample_rows, "doc_id", "text").select("text")
     return order_rules([r["text"] for r in sample.collect()], rules)
 
 
