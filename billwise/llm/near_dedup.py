@@ -3,7 +3,7 @@
 1. Every text becomes a set of word shingles, its signature and band hashes.
    Texts with equal sets form one class, so exact copies cost one row from here.
 2. Classes that share a band hash may be linked. Each class is first compared
-   with the lowest class of its bands, which connects most copies at one
+   with the class of its bands that meets most others, which connects most copies at one
    comparison each. Only bands that still hold several components are then
    compared in full.
 3. A link counts only if the full sets overlap enough. Links are grouped to
@@ -69,9 +69,9 @@ def _signature_bits(signature: np.ndarray) -> np.ndarray:
 
 
 def _most_unlike_bits(similarity: int) -> int:
-    """Bits that signatures of linked sets differ in at most: seven standard deviations above the mean."""
+    """Bits that signatures of linked sets differ in at most: five standard deviations above the mean."""
     p = (1 - similarity / 100) / 2
-    return math.ceil(SIGNATURE * p + 7 * math.sqrt(SIGNATURE * p * (1 - p)))
+    return math.ceil(SIGNATURE * p + 5 * math.sqrt(SIGNATURE * p * (1 - p)))
 
 
 def _sets_task(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
@@ -128,10 +128,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: int = SIMILARIT
     same_band = W.partitionBy("band")
     bands = stored(
         classes.select("set_key", "first_id", "n", F.explode("bands").alias("band"))
-        .withColumn("hub", F.min("set_key").over(same_band))
+        .withColumn("low", F.min("set_key").over(same_band))
         .withColumn("top", F.max("set_key").over(same_band))
-        .where("top <> hub")
-        .drop("top"),
+        .withColumn("size", F.count(F.lit(1)).over(same_band))
+        .where("top <> low")
+        .drop("top", "low"),
         "bands",
     )
     wanted = bands.select("set_key", F.coalesce("first_id", F.lit(-1)).alias("_id")).distinct()
@@ -145,7 +146,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: int = SIMILARIT
         .agg(*[F.first(c).alias(c) for c in ("shingles", *BITS)]),
         "shingle-sets",
     )
-    to_hub = bands.where("set_key <> hub").groupBy(F.col("set_key").alias("a")).agg(F.min("hub").alias("b"))
+    # The text that others were made from shares more bands with them than they do with each other: it is the hub.
+    met = bands.groupBy("set_key").agg(F.struct(F.sum("size").alias("met"), "set_key").alias("rank"))
+    hubs = bands.join(met, "set_key").select("band", "set_key", "rank")
+    best = hubs.groupBy("band").agg(F.max("rank").alias("hub"))
+    to_hub = (
+        hubs.join(best, "band").groupBy(F.col("set_key").alias("a")).agg(F.max("hub")["set_key"].alias("b")).where("a <> b")
+    )
     links = stored(_confirmed(to_hub, sets, similarity), "near-links")
     roots = connected_components(links)
     # What the hubs left apart: classes of one band in different components, similar enough in size to be linked.
