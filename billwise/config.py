@@ -39,16 +39,10 @@ class BillingConfig:
     source_currencies: tuple[str, ...] = ("EUR",)
     # ISO date pattern used when reading date text.
     date_format: str = "yyyy-MM-dd"
-    # A subscription id is hot when it holds at least this share of all
-    # invoices; its invoices are then spread over salt_buckets join tasks.
-    hot_key_share: float = 0.01
-    hot_key_limit: int = 100
+    # Adaptive execution splits skewed join partitions by their measured size. Where it
+    # is off, the invoices of these ids are spread over salt_buckets join tasks instead.
+    hot_subscription_ids: tuple[str, ...] = ()
     salt_buckets: int = 32
-    # Hot keys are looked for only when the invoices are estimated at this many
-    # bytes or more; smaller inputs are joined by broadcast or a few tasks anyway.
-    hot_key_min_bytes: int = 8 * 1024**3
-    # Share of invoice rows sampled to estimate which ids are hot.
-    hot_key_sample: float = 0.001
 
     @property
     def cutoff_month(self) -> dt.date:

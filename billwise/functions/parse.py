@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from billwise.functions.text import blank_to_null
 
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-# Optional sign, digits, then optionally a point and more digits.
-PLAIN_DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+# Optional sign, digits, then optionally a point and more digits. \z, unlike $, refuses a final newline.
+PLAIN_DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def decimal_type(precision: int, scale: int = 2) -> str:

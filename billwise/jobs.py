@@ -1,8 +1,8 @@
 """Runnable billing queries: each takes a session and the folder holding the raw tables.
 
 Every job reads the three raw tables (``raw_customers``, ``raw_subscriptions``,
-``raw_invoices`` as Parquet under ``data_dir``) and returns a lazy DataFrame,
-so the caller decides when and where to run it.
+``raw_invoices`` as Parquet under ``data_dir``) and returns a DataFrame.
+Reports and checks run when the caller asks for rows; marts, loads and streams also store tables.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from billwise.config import DEFAULT_CONFIG
 from billwise.plans import audits, model_checks, profiling, reports, source_checks, suite
 from billwise.plans.models import BillingModels
+from billwise.session import work_root
+from billwise.sources.sinks import publish, read_published
 
 
 def models_at(spark: SparkSession, data_dir: str) -> BillingModels:
@@ -68,22 +70,28 @@ def int_month_spine(spark: SparkSession, data_dir: str) -> DataFrame:
     return models_at(spark, data_dir).int_month_spine
 
 
-# Marts.
+# Marts. Each is stored as a published table, and its stored rows are returned.
+
+
+def _published(spark: SparkSession, data_dir: str, mart: str) -> DataFrame:
+    root = f"{work_root(spark)}/published/{mart}"
+    publish(spark, root, {mart: models_at(spark, data_dir).model(mart)})
+    return read_published(spark, root, mart)
 
 
 def fct_mrr_monthly_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Billed MRR, paid invoices and paying subscriptions per month and plan."""
-    return models_at(spark, data_dir).fct_mrr_monthly_by_plan
+    return _published(spark, data_dir, "fct_mrr_monthly_by_plan")
 
 
 def fct_churn_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churned subscriptions and contractual MRR lost per month."""
-    return models_at(spark, data_dir).fct_churn_monthly
+    return _published(spark, data_dir, "fct_churn_monthly")
 
 
 def dim_customer_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer: lifetime paid EUR, plan mix, strongest status, exclusion flag."""
-    return models_at(spark, data_dir).dim_customer_ltv
+    return _published(spark, data_dir, "dim_customer_ltv")
 
 
 # Warn-level source checks.

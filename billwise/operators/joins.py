@@ -20,55 +20,6 @@ SALT = "_salt"
 SALT_OTHER = "_salt_other"
 
 
-def estimated_size_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate for ``df``, from file metadata; runs no job.
-
-    Returns 0 where the session does not expose the plan (such as a remote
-    client), which leaves joins unsalted and to adaptive execution.
-    """
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return 0
-
-
-def find_hot_keys(
-    df: DataFrame,
-    key: str | Column,
-    min_share: float,
-    max_keys: int,
-    sample_fraction: float | None = None,
-    seed: int = 29,
-) -> list:
-    """Non-NULL key values holding at least ``min_share`` of ``df``'s rows.
-
-    At most ``1 / min_share`` keys can qualify, and no more than ``max_keys``
-    are returned, so the list taken to the driver is bounded whatever the data
-    size. With ``sample_fraction`` the shares are estimated on a seeded sample,
-    which avoids aggregating every distinct key of a very large table; a key
-    holding a real share of the rows is all but certain to be seen. The list
-    only decides which keys are salted, so an estimate never changes a join's
-    result.
-    """
-    k = F.col(key) if isinstance(key, str) else key
-    rows = df.select(k.alias("_k"))
-    if sample_fraction is not None and sample_fraction < 1.0:
-        rows = rows.sample(fraction=sample_fraction, seed=seed)
-    total = rows.count()
-    if total == 0:
-        return []
-    threshold = max(2, int(total * min_share))
-    counts = (
-        rows.filter(F.col("_k").isNotNull())
-        .groupBy("_k")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .filter(F.col("_n") >= threshold)
-        .orderBy(F.col("_n").desc(), F.col("_k"))
-        .limit(max_keys)
-    )
-    return [r["_k"] for r in counts.collect()]
-
-
 def salted_join(
     big: DataFrame,
     small: DataFrame,
@@ -77,14 +28,14 @@ def salted_join(
     how: str,
     hot_keys: Sequence,
     buckets: int,
-    seed: int = 17,
 ) -> DataFrame:
     """``big`` joined to ``small`` on ``big_key == small_key``, hot keys split over buckets.
 
     ``how`` is one of the joins that are decided per ``big`` row: ``inner``,
     ``left``, ``left_semi`` or ``left_anti``. Each salted ``big`` row meets all
     of its ``small`` matches in its own bucket, so every one of these gives the
-    plain join's rows. With no hot keys this is the plain join.
+    plain join's rows. With no hot keys this is the plain join. The salt is a
+    hash of the row, so a retried task gives every row the same bucket.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"salted_join keeps rows of the large side; {how!r} is not supported")
@@ -94,7 +45,7 @@ def salted_join(
     hot = list(hot_keys)
     big_salted = big.withColumn(
         SALT,
-        F.when(F.col(big_key).isin(hot), F.floor(F.rand(seed) * buckets).cast("int")).otherwise(F.lit(0)),
+        F.when(F.col(big_key).isin(hot), F.pmod(F.xxhash64(*big.columns), F.lit(buckets)).cast("int")).otherwise(F.lit(0)),
     )
     small_salted = small.withColumn(
         SALT_OTHER,

@@ -104,8 +104,8 @@ class BillingModels:
 
     @cached_property
     def hot_subscription_ids(self) -> list[str]:
-        """Subscription ids carrying a large share of the invoices (a short, bounded list)."""
-        return staging.hot_subscription_ids(self.raw_invoices, self.cfg)
+        """Subscription ids whose invoices joins spread over several tasks."""
+        return list(self.cfg.hot_subscription_ids)
 
     @cached_property
     def base_invoices(self) -> DataFrame:

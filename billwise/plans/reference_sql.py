@@ -1,63 +1,19 @@
-"""DuckDB reference SQL for the billing queries, used to test the Spark plans.
-
-``billing_models.sql`` defines every model as a CTE over the raw tables; each
-query's SQL is that chain followed by the query's own SELECT, kept in
-``sql/<query>.sql`` or, for a plain model, ``SELECT * FROM <model>``.
-"""
+"""DuckDB reference SQL over the raw tables, used to test the Spark queries of the same name."""
 
 from __future__ import annotations
 
-from functools import cache
 from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
+# Queries whose SQL reads models, not raw tables, are in this sub-folder.
+MODEL_SQL_DIR = SQL_DIR / "models"
 
 
-@cache
-def _read(name: str) -> str:
-    return (SQL_DIR / f"{name}.sql").read_text()
-
-
-def model_chain() -> str:
-    return _read("billing_models").rstrip()
-
-
-def query_sql(body: str) -> str:
-    """The model chain followed by ``body``, a SELECT over the model names."""
-    return f"{model_chain()}\n{body.strip()}\n"
-
-
-def model_sql(model: str) -> str:
-    return query_sql(f"SELECT * FROM {model}")
-
-
-def named_sql(name: str) -> str:
-    """Reference SQL kept in ``sql/<name>.sql``, prefixed with the model chain."""
-    return query_sql(_read(name))
-
-
-def available() -> list[str]:
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem != "billing_models")
-
-
-MODEL_QUERIES = (
-    "base_subscriptions",
-    "base_invoices",
-    "stg_customers",
-    "stg_subscriptions",
-    "stg_invoices",
-    "rej_subscriptions",
-    "rej_invoices",
-    "int_paid_invoices",
-    "int_month_spine",
-    "fct_mrr_monthly_by_plan",
-    "fct_churn_monthly",
-    "dim_customer_ltv",
-)
+def all_reference_sql() -> dict[str, str]:
+    """SQL by query name, over raw_customers, raw_subscriptions and raw_invoices."""
+    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
 
 
-def all_reference_sql() -> dict[str, str]:
-    """Reference SQL for every query that has it: the models and each ``sql/<query>.sql``."""
-    out = {name: model_sql(name) for name in MODEL_QUERIES}
-    out.update({name: named_sql(name) for name in available()})
-    return out
+def model_reference_sql() -> dict[str, str]:
+    """SQL by query name, over the stored models and the raw tables."""
+    return {p.stem: p.read_text() for p in sorted(MODEL_SQL_DIR.glob("*.sql"))}

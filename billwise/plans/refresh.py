@@ -71,10 +71,16 @@ def refresh_billing(
     run_id = new_run_id()
     snapshot = snapshot_raw(spark, raw, root, run_id)
 
-    malformed = profiling.malformed_value_scan(snapshot, cfg).limit(20).collect()
-    if malformed:
-        sample = ", ".join(f"{r.source_table}.{r.column_name}={r.value!r}" for r in malformed)
-        raise MalformedInputError(f"malformed raw values, nothing published: {sample}")
+    malformed_path = f"{root}/malformed/{run_id}"
+    profiling.malformed_value_scan(snapshot, cfg).write.parquet(malformed_path)
+    malformed = spark.read.parquet(malformed_path)
+    total = malformed.count()
+    if total:
+        first = malformed.first()
+        raise MalformedInputError(
+            f"{total} malformed raw values, listed in {malformed_path}, nothing published; "
+            f"one is {first.source_table}.{first.column_name}={first.value!r}"
+        )
 
     # Marts are written straight into their run folders, unpublished until the
     # run is committed; everything else goes to the run's work folder.

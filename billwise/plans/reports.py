@@ -7,6 +7,8 @@ the marts are. Ties are broken by ids so results do not depend on partitioning.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -351,81 +353,34 @@ def report_figures(m: BillingModels) -> DataFrame:
     )
 
 
-def report_payload(
-    m: BillingModels, top_k: int = 25, ledger_preview: int = 100, country_limit: int = 250
-) -> DataFrame:
-    """One nested report document (``report`` as JSON) with fixed orders.
+def report_payload(m: BillingModels, top_k: int = 25) -> DataFrame:
+    """The report as one document in rows: ``section``, ``sort_key`` and ``item``, a JSON object.
 
-    Sections: counts, monthly MRR by plan, monthly churn, the top customers,
-    customers per status, the country breakdown and the quarantine. The
-    monthly series are bounded by months x plans. Country text is unchecked,
-    so the breakdown lists the ``country_limit`` highest-revenue countries and
-    ``countries`` gives how many there are. The quarantine section gives the
-    count per reason and the first rows of the ordered ledger, because the full
-    ledger grows with the data and is its own query.
+    Sections follow each other in the order in which they are read, and items
+    within one by ``sort_key``. Every country and every quarantined row has an
+    item of its own, so no row grows with the data.
     """
-    mrr = m.fct_mrr_monthly_by_plan.agg(
-        F.array_sort(
-            F.collect_list(
-                F.struct(
-                    F.col("revenue_month").alias("m"),
-                    F.col("plan_name").alias("p"),
-                    F.col("mrr_eur").alias("eur"),
-                    F.col("paid_invoices").alias("inv"),
-                    F.col("paying_subscriptions").alias("subs"),
-                )
-            )
-        ).alias("mrr")
-    )
-    churn = m.fct_churn_monthly.agg(
-        F.array_sort(
-            F.collect_list(
-                F.struct(
-                    F.col("churn_month").alias("m"),
-                    F.col("churned_subscriptions").alias("n"),
-                    F.col("churned_mrr_eur").alias("eur"),
-                )
-            )
-        ).alias("churn")
-    )
-    ltv = top_customers(m, top_k).agg(
-        F.array_sort(F.collect_list(F.struct(*[F.col(c) for c in ["rank", "customer_id", "customer_name", "country", "current_status", "plans_ever", "current_plans", "lifetime_paid_eur", "paid_invoices", "has_excluded_records", "first_subscription_date"]]))).alias("ltv")
-    )
-    status = status_distribution(m).agg(
-        F.map_from_entries(F.array_sort(F.collect_list(F.struct("current_status", "customers")))).alias("status")
-    )
-    countries = revenue_by_country(m)
-    country_total = countries.agg(F.count(F.lit(1)).cast("bigint").alias("countries"))
-    country = countries.limit(country_limit).agg(
-        F.collect_list(
-            F.struct(
-                (-F.col("revenue_eur")).alias("_o"),
-                F.col("country").alias("c"),
-                F.col("customers").alias("n"),
-                F.col("revenue_eur").alias("eur"),
-            )
-        ).alias("_country")
-    ).select(F.transform(F.array_sort("_country"), lambda s: s.dropFields("_o")).alias("country"))
-    reasons = reject_reason_counts(m).agg(
-        F.array_sort(F.collect_list(F.struct("entity", "reject_reason", "rows", "amount_eur"))).alias("by_reason")
-    )
-    preview = quarantine_ledger(m).limit(ledger_preview).agg(
-        F.array_sort(F.collect_list(F.struct("reason", "id"))).alias("first_rows")
-    )
-    counts = row_funnel(m).select(F.struct("*").alias("counts"))
-    doc = _cross([counts, mrr, churn, ltv, status, country, country_total, reasons, preview])
-    document = F.struct(
-        "counts",
-        "mrr",
-        "churn",
-        "ltv",
-        "status",
-        "country",
-        "countries",
-        F.struct(
-            (F.col("counts.rej_subscriptions") + F.col("counts.rej_invoices")).alias("rows"),
-            F.col("by_reason"),
-            F.col("first_rows"),
-        ).alias("rej"),
-    )
-    return doc.select(F.to_json(document, {"ignoreNullFields": "false"}).alias("report"))
+
+    def highest_first(amount: str) -> Column:
+        return F.format_string("%020.2f", F.lit(10**15) - F.col(amount).cast("double"))
+
+    sections = [
+        ("row counts", row_funnel(m), F.lit("")),
+        ("monthly revenue by plan", m.fct_mrr_monthly_by_plan, F.concat_ws(" ", "revenue_month", "plan_name")),
+        ("monthly churn", m.fct_churn_monthly, F.col("churn_month").cast("string")),
+        ("top customers", top_customers(m, top_k), F.lpad(F.col("rank").cast("string"), 10, "0")),
+        ("customers by status", status_distribution(m), F.col("current_status")),
+        ("revenue by country", revenue_by_country(m), F.concat_ws(" ", highest_first("revenue_eur"), "country")),
+        ("quarantine by reason", reject_reason_counts(m), F.concat_ws(" ", "entity", "reject_reason")),
+        ("quarantined rows", quarantine_ledger(m), F.concat_ws(" ", "reason", "id")),
+    ]
+    rows = [
+        df.select(
+            F.lit(place).alias("_place"),
+            F.lit(name).alias("section"),
+            key.alias("sort_key"),
+            F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("item"),
+        )
+        for place, (name, df, key) in enumerate(sections)
+    ]
+    return reduce(DataFrame.union, rows).orderBy("_place", "sort_key", "item").drop("_place")

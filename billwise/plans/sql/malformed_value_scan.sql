@@ -1,4 +1,4 @@
-, scanned AS (
+WITH scanned AS (
     SELECT 'raw_customers' AS source_table, 'created_at' AS column_name, _row_id AS row_id, created_at AS value, 'date' AS kind, 0 AS p FROM raw_customers
     UNION ALL SELECT 'raw_subscriptions', 'monthly_price', _row_id, monthly_price, 'decimal', 10 FROM raw_subscriptions
     UNION ALL SELECT 'raw_subscriptions', 'start_date', _row_id, start_date, 'date', 0 FROM raw_subscriptions

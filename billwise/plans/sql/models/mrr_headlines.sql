@@ -1,4 +1,4 @@
-, months AS (
+WITH months AS (
     SELECT revenue_month, sum(mrr_eur) AS total, sum(paying_subscriptions) AS payers
     FROM fct_mrr_monthly_by_plan GROUP BY revenue_month
 )

@@ -1,4 +1,4 @@
-, sums AS (
+WITH sums AS (
     SELECT
         (SELECT CAST(coalesce(sum(round(CAST(nullif(trim(amount, ' '), '') AS DECIMAL(12, 2))
               * CASE upper(trim(currency, ' ')) WHEN 'EUR' THEN CAST(1.0 AS DECIMAL(18, 8)) WHEN 'SEK' THEN CAST(0.087 AS DECIMAL(18, 8)) END, 2)), 0) AS DECIMAL(18, 2))

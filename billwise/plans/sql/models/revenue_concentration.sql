@@ -1,4 +1,4 @@
-, top AS (
+WITH top AS (
     SELECT lifetime_paid_eur FROM dim_customer_ltv
     ORDER BY lifetime_paid_eur DESC, customer_id ASC NULLS LAST, customer_name ASC LIMIT 10
 ),

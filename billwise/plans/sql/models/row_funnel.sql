@@ -1,4 +1,4 @@
-, c AS (
+WITH c AS (
     SELECT
         (SELECT count(*) FROM raw_customers) AS raw_customers,
         (SELECT count(*) FROM raw_subscriptions) AS raw_subscriptions,

@@ -17,7 +17,7 @@ from billwise.functions.money import MONEY_TYPE
 from billwise.functions.parse import strict_date, strict_decimal
 from billwise.functions.text import blank_to_null, is_valid_email, lower_trim, trim_spaces, upper_trim
 from billwise.operators.cleaning import classify_rows, convert_currency, dedup_exact, split_quarantine
-from billwise.operators.joins import estimated_size_bytes, find_hot_keys, salted_join
+from billwise.operators.joins import salted_join
 from billwise.sources.raw import BUSINESS_COLUMNS
 
 SUBSCRIPTION_COLUMNS = (
@@ -108,7 +108,7 @@ def classify_invoices(
     Each matching base subscription row yields one output row, so conflicting
     versions of one subscription id multiply its invoices, and no match gives
     one row. The join is an equi-join on the trimmed id; the invoices of the
-    ``hot_ids`` (see ``hot_subscription_ids``) are salted over
+    ``hot_ids`` are salted over
     ``cfg.salt_buckets`` tasks, and adaptive execution splits any other skew.
     """
     parents = base_subs.select(
@@ -129,26 +129,12 @@ def classify_invoices(
     return classify_rows(joined, rules).select(*INVOICE_COLUMNS, *extra)
 
 
-def hot_subscription_ids(raw_inv: DataFrame, cfg: BillingConfig) -> list[str]:
-    """Trimmed subscription ids holding at least ``cfg.hot_key_share`` of the invoices (bounded list).
-
-    Skew only costs time when the invoices are spread over many tasks, so
-    inputs estimated below ``cfg.hot_key_min_bytes`` skip the counting pass
-    and join without salt.
-    """
-    if estimated_size_bytes(raw_inv) < cfg.hot_key_min_bytes:
-        return []
-    return find_hot_keys(
-        raw_inv, trim_spaces("subscription_id"), cfg.hot_key_share, cfg.hot_key_limit, cfg.hot_key_sample
-    )
-
-
 def base_invoices(
     raw_inv: DataFrame, base_subs: DataFrame, cfg: BillingConfig, hot_ids: Sequence[str] | None = None
 ) -> DataFrame:
     """Typed raw invoices in EUR, each classified against its parent subscription."""
     if hot_ids is None:
-        hot_ids = hot_subscription_ids(raw_inv, cfg)
+        hot_ids = cfg.hot_subscription_ids
     return classify_invoices(typed_invoices(raw_inv, cfg), base_subs, cfg, hot_ids=hot_ids)
 
 

@@ -29,12 +29,13 @@ def export_name(path: str) -> str:
 
 
 def read_export(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read one export with the table's fixed all-text schema; no inference.
+    """Read one export as all text: a known table by its fixed schema, any other by its header.
 
     Only an empty cell is NULL, so ``NA`` or a quoted space stays text, and
     quoted newlines stay inside values. A malformed file fails the read.
     """
-    return spark.read.options(**CSV_OPTIONS).schema(business_schema(table)).csv(path)
+    reader = spark.read.options(**CSV_OPTIONS)
+    return (reader.schema(business_schema(table)) if table in BUSINESS_COLUMNS else reader).csv(path)
 
 
 def csv_ingest(spark: SparkSession, export_dir: str) -> dict[str, DataFrame]:
@@ -42,8 +43,7 @@ def csv_ingest(spark: SparkSession, export_dir: str) -> dict[str, DataFrame]:
     out = {}
     for path in glob_paths(spark, f"{export_dir.rstrip('/')}/raw_*.csv"):
         table = export_name(path)
-        if table in BUSINESS_COLUMNS:
-            out[table] = read_export(spark, path, table)
+        out[table] = read_export(spark, path, table)
     return out
 
 

@@ -19,6 +19,13 @@ def test_csv_round_trip_keeps_text(spark, tmp_root):
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
 
 
+def test_csv_of_an_unknown_table_is_read_by_its_header(spark, tmp_root):
+    df = spark.createDataFrame([("SEK", "0.087"), ("USD", None)], "currency string, rate string")
+    write_export(df, f"{tmp_root}/unknown/raw_rates.csv")
+    back = csv_ingest(spark, f"{tmp_root}/unknown")["raw_rates"]
+    assert back.columns == df.columns and sorted(map(tuple, back.collect())) == [("SEK", "0.087"), ("USD", None)]
+
+
 def test_range_predicates_cover_every_row_once():
     preds = key_range_predicates("k", 4)
     assert len(preds) == 4 and "IS NULL" in preds[0]
