@@ -21,7 +21,7 @@ from billwise.llm import (
     sharding,
     token_files,
 )
-from billwise.llm.tokens import tokenizer_path, word_encoder
+from billwise.llm.tokens import WordEncoder, tokenizer_path, word_encoder
 
 WORDS = re.compile("[^\x20\x09-\x0D]+")
 
@@ -79,6 +79,17 @@ def test_word_encoder_equals_whole_texts(rows):
     assert encoder.encode(texts) == [encoder._ids(t or "").tobytes() for t in texts]
 
 
+def test_word_encoder_on_mixed_characters():
+    """Made-up words of letters, marks, digits and characters that change when they are normalised."""
+    encoder = WordEncoder(tokenizer_path(), max_words=500)
+    letters = list("abcXYZ'.,%(<|>0159 \n\t-_=éßÉñΣσςİıÅ가क़Ω中ﬁǅʰªº²½😀") + ["e\u0301", "\u212a", "\u1100\u1161", "\U00031350"]
+    rng = np.random.default_rng(5)
+    texts = ["".join(rng.choice(letters, n)) for n in rng.integers(0, 40, 4000)]
+    for at in range(0, len(texts), 200):
+        part = texts[at : at + 200]
+        assert encoder.encode(part) == [encoder._ids(t).tobytes() for t in part]
+
+
 def test_packing_places_every_id_once(docs, rows):
     pieces = packing.pack_documents(docs).toPandas().sort_values(["sequence_id", "offset"])
     lengths = pieces.groupby("sequence_id")["length"]
