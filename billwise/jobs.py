@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billwise.config import DEFAULT_CONFIG
-from billwise.plans import audits, model_checks, profiling, reports, source_checks, suite
+from billwise.plans import audits, model_checks, profiling, reports, source_checks, suite, trends
 from billwise.plans.models import BillingModels
 from billwise.session import work_root
 from billwise.sources.sinks import publish, read_published
@@ -94,6 +94,44 @@ def dim_customer_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published(spark, data_dir, "dim_customer_ltv")
 
 
+# Changes over time.
+
+
+def mrr_movement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly change in billed MRR per plan: new, expansion, contraction and churned revenue."""
+    m = models_at(spark, data_dir)
+    return trends.mrr_movement(m.subscription_months, m.stg_subscriptions, m.int_month_spine)
+
+
+def mrr_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each month's MRR kept growing as late invoices were loaded."""
+    m = models_at(spark, data_dir)
+    return trends.mrr_restatements(m.raw_invoices, m.base_subscriptions, m.stg_subscriptions, m.cfg)
+
+
+def receivables_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each customer owes at the cutoff, by age of the unpaid invoices."""
+    m = models_at(spark, data_dir)
+    return trends.receivables_aging(m.stg_invoices, m.stg_subscriptions, m.cfg)
+
+
+def missing_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months in which a running subscription was never billed."""
+    m = models_at(spark, data_dir)
+    return trends.missing_invoices(m.raw_invoices, m.stg_subscriptions, m.cfg)
+
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each cohort of customers that still holds a subscription N months later."""
+    m = models_at(spark, data_dir)
+    return trends.customer_cohort_retention(m.stg_customers, m.stg_subscriptions, m.cfg)
+
+
+def source_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the exported values of each load month differ from all loaded before."""
+    return trends.source_value_drift(models_at(spark, data_dir).raw)
+
+
 # Warn-level source checks.
 
 
