@@ -28,7 +28,7 @@ def anchored_runs(x: np.ndarray, texts: np.ndarray, window: int, gram: int) -> d
     at = np.arange(len(x) - gram + 1)
     grams = span_hashes(running, inverse, at, at + gram)
     ranked = grams >> np.uint64(_PLACE_BITS) << np.uint64(_PLACE_BITS) | at.astype(np.uint64)
-    anchor = (_sliding_min(ranked, window - gram + 1) & np.uint64((1 << _PLACE_BITS) - 1)).astype(np.int64)
+    anchor = (sliding_min(ranked, window - gram + 1) & np.uint64((1 << _PLACE_BITS) - 1)).astype(np.int64)
     whole = np.ones(n, bool)
     for end in texts[1:]:
         whole[max(0, end - window + 1) : min(n, end)] = False
@@ -42,7 +42,7 @@ def anchored_runs(x: np.ndarray, texts: np.ndarray, window: int, gram: int) -> d
     return {"first": first, "last": last, "key": grams[place], "content": content}
 
 
-def _sliding_min(v: np.ndarray, width: int) -> np.ndarray:
+def sliding_min(v: np.ndarray, width: int) -> np.ndarray:
     """Lowest value in each stretch of ``width`` values: running minima from both ends of blocks meet in it."""
     n = len(v) - width + 1
     blocks = -(-len(v) // width)
