@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billwise.config import DEFAULT_CONFIG
-from billwise.plans import audits, model_checks, profiling, reports, source_checks, suite, trends
+from billwise.plans import audits, history, model_checks, profiling, reports, source_checks, suite, trends
 from billwise.plans.models import BillingModels
 from billwise.session import work_root
 from billwise.sources.sinks import publish, read_published
@@ -127,6 +127,26 @@ def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.customer_cohort_retention(m.stg_customers, m.stg_subscriptions, m.cfg)
 
 
+def subscription_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Every version of each subscription with the time it was valid.
+
+    The history is stored under ``root``, by default in a new work folder. Rows
+    loaded by the end of the cutoff day are taken in first, later ones are then added.
+    """
+    raw = models_at(spark, data_dir).raw_subscriptions
+    root = root or _run_folder(spark, "subscription_history")
+    by_cutoff = F.to_date(F.to_utc_timestamp("_loaded_at", F.current_timezone())) <= F.lit(DEFAULT_CONFIG.cutoff)
+    history.add_to_history(spark, root, raw.where(by_cutoff))
+    history.add_to_history(spark, root, raw.where(~by_cutoff))
+    return history.read_history(spark, root)
+
+
+def contractual_mrr_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly recurring revenue as contracted per plan, beside what was billed."""
+    m = models_at(spark, data_dir)
+    return history.contractual_mrr_monthly(subscription_history(spark, data_dir), m.fct_mrr_monthly_by_plan, m.cfg)
+
+
 def source_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the exported values of each load month differ from all loaded before."""
     return trends.source_value_drift(models_at(spark, data_dir).raw)

@@ -42,7 +42,7 @@ INVOICE_COLUMNS = (
 )
 
 
-def typed_subscriptions(raw_subs: DataFrame, cfg: BillingConfig) -> DataFrame:
+def typed_subscriptions(raw_subs: DataFrame, cfg: BillingConfig, extra: Sequence[str] = ()) -> DataFrame:
     """Type raw subscription rows without de-duplicating them.
 
     Ids are trimmed only (a blank id stays ''), plan and status are trimmed and
@@ -57,6 +57,7 @@ def typed_subscriptions(raw_subs: DataFrame, cfg: BillingConfig) -> DataFrame:
         strict_date("start_date", "raw_subscriptions.start_date", fmt).alias("start_date"),
         strict_date("end_date", "raw_subscriptions.end_date", fmt).alias("end_date_raw"),
         lower_trim("status").alias("status"),
+        *extra,
     )
 
 
