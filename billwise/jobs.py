@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billwise.config import DEFAULT_CONFIG
-from billwise.plans import audits, history, model_checks, profiling, reports, source_checks, suite, trends
+from billwise.plans import audits, exchange_rates, history, model_checks, profiling, reports, source_checks, suite, trends
 from billwise.plans.models import BillingModels
 from billwise.session import work_root
-from billwise.sources.sinks import publish, read_published
+from billwise.sources.raw import read_exchange_rates
+from billwise.sources.sinks import publish, run_path
 
 
 def models_at(spark: SparkSession, data_dir: str) -> BillingModels:
@@ -75,8 +76,9 @@ def int_month_spine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _published(spark: SparkSession, data_dir: str, mart: str) -> DataFrame:
     root = f"{work_root(spark)}/published/{mart}"
-    publish(spark, root, {mart: models_at(spark, data_dir).model(mart)})
-    return read_published(spark, root, mart)
+    run_id = publish(spark, root, {mart: models_at(spark, data_dir).model(mart)})
+    # The rows of this very run: another one may have published in between.
+    return spark.read.parquet(run_path(root, mart, run_id))
 
 
 def fct_mrr_monthly_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,6 +143,21 @@ def subscription_history(spark: SparkSession, data_dir: str, root: str | None =
     return history.read_history(spark, root)
 
 
+def churn_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each running subscription is to be cancelled within 90 days, now and in a backtest."""
+    from billwise.plans import churn_risk as model
+
+    m = models_at(spark, data_dir)
+    return model.churn_risk(m.stg_subscriptions, m.raw_invoices, m.cfg)
+
+
+def revenue_at_dated_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid revenue per month and currency at the rates of each invoice's date, beside the fixed rates."""
+    m = models_at(spark, data_dir)
+    rates = exchange_rates.daily_rates(read_exchange_rates(spark, data_dir), m.cfg)
+    return exchange_rates.revenue_at_dated_rates(m.raw_invoices, m.base_subscriptions, rates, m.cfg)
+
+
 def contractual_mrr_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly recurring revenue as contracted per plan, beside what was billed."""
     m = models_at(spark, data_dir)
@@ -474,7 +491,7 @@ def stream_mrr_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
     run = _run_folder(spark, "mrr_stream")
     raw_subs = read_raw_table(spark, data_dir, "raw_subscriptions")
-    query = start_mrr_stream(spark, table_path(data_dir, "raw_invoices"), raw_subs, f"{run}/updates", f"{run}/checkpoint")
+    query = start_mrr_stream(spark, table_path(data_dir, "raw_invoices"), f"{run}/updates", f"{run}/checkpoint")
     query.awaitTermination()
     return mrr_from_updates(spark, f"{run}/updates", raw_subs)
 

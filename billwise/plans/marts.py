@@ -16,9 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billwise.config import BillingConfig
-from billwise.functions.money import MONEY_TYPE, money_sum
-from billwise.operators.cleaning import zero_fill
+from billwise.functions.money import MONEY_TYPE
+from billwise.operators.cleaning import classify_rows, zero_fill
 from billwise.operators.joins import salted_join
+from billwise.plans.staging import invoice_value_rules, typed_invoices
 
 
 def paid_by_cutoff(stg_inv: DataFrame, cfg: BillingConfig) -> DataFrame:
@@ -48,28 +49,50 @@ def int_paid_invoices(
     )
 
 
-def _paid_per_subscription(stg_inv: DataFrame, cfg: BillingConfig, *keys: str) -> DataFrame:
-    """Paid EUR and invoice count per subscription id (and any extra keys)."""
-    return (
-        paid_by_cutoff(stg_inv, cfg)
-        .groupBy("subscription_id", *keys)
-        .agg(F.sum("amount_eur").alias("_eur"), F.count(F.lit(1)).alias("_n"))
+def invoice_totals(raw_inv: DataFrame, cfg: BillingConfig) -> DataFrame:
+    """Raw invoices reduced to one row per subscription id and invoice month, before any join.
+
+    Only invoices with sound values count: ``_eur`` and ``_n`` are paid EUR and
+    paid invoices up to the cutoff, ``_first_date`` is the earliest date of any
+    status, NULL if there is none. ``_rejected`` tells of invoices with unsound
+    values. A stream of invoices may be given too.
+    """
+    invoices = classify_rows(typed_invoices(raw_inv, cfg), invoice_value_rules(cfg))
+    sound = F.col("reject_reason").isNull()
+    counted = sound & (F.col("status") == "paid") & (F.col("invoice_date") <= F.lit(cfg.cutoff))
+    return invoices.groupBy("subscription_id", F.trunc("invoice_date", "month").alias("invoice_month")).agg(
+        F.sum(F.when(counted, F.col("amount_eur"))).alias("_eur"),
+        F.count_if(counted).alias("_n"),
+        F.min(F.when(sound, F.col("invoice_date"))).alias("_first_date"),
+        F.bool_or(~sound).alias("_rejected"),
+    )
+
+
+def usable_versions(base_subs: DataFrame) -> DataFrame:
+    """Per subscription id: how many of its rows are usable (``_usable``), and whether any is not (``_unusable``)."""
+    rejected = F.col("reject_reason").isNotNull()
+    return base_subs.groupBy("subscription_id").agg(
+        F.count_if(~rejected).alias("_usable"), F.bool_or(rejected).alias("_unusable")
     )
 
 
-def subscription_months(stg_inv: DataFrame, cfg: BillingConfig) -> DataFrame:
+def subscription_months(totals: DataFrame, base_subs: DataFrame) -> DataFrame:
     """Usable invoices reduced to one row per subscription id and invoice month.
 
-    ``_eur`` and ``_n`` are paid EUR and paid invoices up to the cutoff;
-    ``_first_date`` is the earliest invoice date of any status. Both the month
-    spine and the MRR mart read this one aggregate, so a plan that needs both
-    classifies the invoices once and reuses the shuffle.
+    An invoice counts once for each usable row of its subscription, so totals
+    are multiplied by their number and no single invoice meets a join.
     """
-    counted = (F.col("status") == "paid") & (F.col("invoice_date") <= F.lit(cfg.cutoff))
-    return stg_inv.groupBy("subscription_id", "invoice_month").agg(
-        F.sum(F.when(counted, F.col("amount_eur"))).alias("_eur"),
-        F.count_if(counted).alias("_n"),
-        F.min("invoice_date").alias("_first_date"),
+    usable = usable_versions(base_subs).where("_usable > 0")
+    return (
+        totals.where("_first_date is not null")
+        .join(usable, "subscription_id")
+        .select(
+            "subscription_id",
+            "invoice_month",
+            (F.col("_eur") * F.col("_usable")).cast("decimal(28,2)").alias("_eur"),
+            (F.col("_n") * F.col("_usable")).alias("_n"),
+            "_first_date",
+        )
     )
 
 
@@ -78,19 +101,13 @@ def spine_from_subscription_months(stg_subs: DataFrame, sub_months: DataFrame, c
     return month_spine(stg_subs, sub_months.agg(F.min("_first_date").alias("_i")), cfg)
 
 
-def int_month_spine(stg_subs: DataFrame, stg_inv: DataFrame, cfg: BillingConfig) -> DataFrame:
+def month_spine(stg_subs: DataFrame, first_invoice: DataFrame, cfg: BillingConfig) -> DataFrame:
     """Every month from the first usable activity through the cutoff month.
 
-    The first activity is the earliest usable subscription start or usable
-    invoice date of any status. Empty when there is no activity or it starts
-    after the cutoff month.
+    ``first_invoice`` has one row, ``_i``: the first usable invoice's date. The
+    first activity is that or the earliest usable start. Empty when there is no
+    activity or it starts after the cutoff month.
     """
-    first_invoice = stg_inv.agg(F.min("invoice_date").alias("_i"))
-    return month_spine(stg_subs, first_invoice, cfg)
-
-
-def month_spine(stg_subs: DataFrame, first_invoice: DataFrame, cfg: BillingConfig) -> DataFrame:
-    """The spine from usable subscriptions and a one-row frame ``_i``, the first invoice date."""
     first_start = stg_subs.agg(F.min("start_date").alias("_s"))
     first_month = F.trunc(F.least(F.col("_s"), F.col("_i")), "month")
     stop = F.lit(cfg.cutoff_month)
@@ -110,21 +127,12 @@ def plan_grid(spine: DataFrame, stg_subs: DataFrame) -> DataFrame:
     return spine.select(F.col("month_start").alias("revenue_month")).crossJoin(F.broadcast(plans))
 
 
-def fct_mrr_monthly_by_plan(
-    stg_inv: DataFrame, stg_subs: DataFrame, spine: DataFrame, cfg: BillingConfig
-) -> DataFrame:
-    """Billed MRR in EUR, paid invoice count and distinct paying subscriptions per month and plan.
-
-    Every grid cell appears, with zeros where nothing was paid. Revenue whose
-    customer is unknown is included; months outside the spine are not.
-    """
-    per_sub = _paid_per_subscription(stg_inv, cfg, "invoice_month")
-    return mrr_from_subscription_months(per_sub, stg_subs, spine)
-
-
 def mrr_from_subscription_months(per_sub: DataFrame, stg_subs: DataFrame, spine: DataFrame) -> DataFrame:
-    """The MRR mart from paid EUR (``_eur``) and counts (``_n``) per subscription and month.
+    """Billed MRR in EUR, paid invoice count and distinct paying subscriptions per month and plan.
 
+    ``per_sub`` has paid EUR (``_eur``) and counts (``_n``) per subscription and
+    month. Every month and plan appears, with zeros where nothing was paid.
+    Revenue whose customer is unknown is included; months outside the spine are not.
     Rows with no paid invoice (``_n`` = 0) may be present and do not count.
     """
     subs = stg_subs.select("subscription_id", "plan_name")
@@ -231,31 +239,31 @@ def customer_subscription_profile(stg_subs: DataFrame, cfg: BillingConfig) -> Da
     )
 
 
-def customer_revenue(stg_inv: DataFrame, stg_subs: DataFrame, cfg: BillingConfig) -> DataFrame:
+def customer_revenue(sub_months: DataFrame, stg_subs: DataFrame) -> DataFrame:
     """Lifetime paid EUR and paid invoice count per customer id (as in int_paid_invoices)."""
-    per_sub = _paid_per_subscription(stg_inv, cfg)
-    owners = stg_subs.select("subscription_id", "customer_id")
+    per_sub = sub_months.where("_n > 0").groupBy("subscription_id").agg(F.sum("_eur").alias("_eur"), F.sum("_n").alias("_n"))
     return (
-        per_sub.join(owners, "subscription_id", "inner")
+        per_sub.join(stg_subs.select("subscription_id", "customer_id"), "subscription_id")
         .groupBy("customer_id")
         .agg(F.sum("_eur").alias("lifetime_paid_eur"), F.sum("_n").alias("paid_invoices"))
     )
 
 
-def customers_with_exclusions(base_subs: DataFrame, rej_subs: DataFrame, rej_inv: DataFrame) -> DataFrame:
+def customers_with_exclusions(base_subs: DataFrame, totals: DataFrame) -> DataFrame:
     """Distinct customer ids owning a rejected subscription, or a subscription with a rejected invoice."""
-    rejected_sub_ids = rej_inv.select("subscription_id").distinct()
-    via_invoices = base_subs.join(rejected_sub_ids, "subscription_id", "left_semi").select("customer_id")
-    return rej_subs.select("customer_id").union(via_invoices).distinct()
+    # An invoice is rejected for its own values, or with a rejected row of its subscription.
+    per_sub = totals.groupBy("subscription_id").agg(F.bool_or("_rejected").alias("_rejected"))
+    rejected_ids = per_sub.join(usable_versions(base_subs), "subscription_id").where("_rejected or _unusable")
+    via_invoices = base_subs.join(rejected_ids, "subscription_id", "left_semi").select("customer_id")
+    return base_subs.where("reject_reason is not null").select("customer_id").union(via_invoices).distinct()
 
 
 def dim_customer_ltv(
     stg_cust: DataFrame,
     stg_subs: DataFrame,
-    stg_inv: DataFrame,
     base_subs: DataFrame,
-    rej_subs: DataFrame,
-    rej_inv: DataFrame,
+    totals: DataFrame,
+    sub_months: DataFrame,
     cfg: BillingConfig,
 ) -> DataFrame:
     """One row per customer row: paid revenue, plan mix, strongest status and exclusion flag.
@@ -264,8 +272,8 @@ def dim_customer_ltv(
     repeated customer rows stay repeated and nothing fans out.
     """
     profile = customer_subscription_profile(stg_subs, cfg)
-    revenue = customer_revenue(stg_inv, stg_subs, cfg)
-    excluded = customers_with_exclusions(base_subs, rej_subs, rej_inv).select(
+    revenue = customer_revenue(sub_months, stg_subs)
+    excluded = customers_with_exclusions(base_subs, totals).select(
         F.col("customer_id").alias("_excluded_id")
     )
     c = stg_cust.alias("c")
@@ -291,18 +299,3 @@ def dim_customer_ltv(
         F.col("_excluded_id").isNotNull().alias("has_excluded_records"),
     )
 
-
-__all__ = [
-    "churned_subscriptions",
-    "customer_revenue",
-    "customer_subscription_profile",
-    "customers_with_exclusions",
-    "dim_customer_ltv",
-    "fct_churn_monthly",
-    "fct_mrr_monthly_by_plan",
-    "int_month_spine",
-    "int_paid_invoices",
-    "money_sum",
-    "paid_by_cutoff",
-    "plan_grid",
-]

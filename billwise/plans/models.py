@@ -39,7 +39,7 @@ MART_NAMES = ("fct_mrr_monthly_by_plan", "fct_churn_monthly", "dim_customer_ltv"
 # models of one level depend only on earlier levels and are written concurrently.
 STORED_LEVELS = (
     ("base_subscriptions",),
-    ("base_invoices",),
+    ("base_invoices", "invoice_totals"),
     ("int_paid_invoices", "subscription_months"),
     ("int_month_spine",),
     MART_NAMES,
@@ -139,9 +139,13 @@ class BillingModels:
             self.stg_invoices, self.stg_subscriptions, self.cfg, self.hot_subscription_ids
         )
 
+    @cached_property
+    def invoice_totals(self) -> DataFrame:
+        return marts.invoice_totals(self.raw_invoices, self.cfg)
+
     @cached_property
     def subscription_months(self) -> DataFrame:
-        return marts.subscription_months(self.stg_invoices, self.cfg)
+        return marts.subscription_months(self.invoice_totals, self.base_subscriptions)
 
     @cached_property
     def int_month_spine(self) -> DataFrame:
@@ -162,10 +166,9 @@ class BillingModels:
         return marts.dim_customer_ltv(
             self.stg_customers,
             self.stg_subscriptions,
-            self.stg_invoices,
             self.base_subscriptions,
-            self.rej_subscriptions,
-            self.rej_invoices,
+            self.invoice_totals,
+            self.subscription_months,
             self.cfg,
         )
 

@@ -97,6 +97,18 @@ def typed_invoices(raw_inv: DataFrame, cfg: BillingConfig, extra: Sequence[str]
     return convert_currency(typed, "amount", "currency", cfg.fx_rates)
 
 
+def invoice_value_rules(cfg: BillingConfig) -> list:
+    """Reasons to reject an invoice for its own values, whatever its subscription."""
+    amount, status = F.col("amount"), F.col("status")
+    return [
+        ("missing_invoice_date", F.col("invoice_date").isNull()),
+        ("missing_amount", amount.isNull()),
+        ("non_positive_amount", amount <= 0),
+        ("unsupported_currency", F.col("fx_rate_to_eur").isNull()),
+        ("unknown_status", status.isNull() | ~status.isin(*cfg.invoice_statuses)),
+    ]
+
+
 def classify_invoices(
     typed_inv: DataFrame,
     base_subs: DataFrame,
@@ -117,13 +129,8 @@ def classify_invoices(
         F.col("reject_reason").alias("_parent_reason"),
     )
     joined = salted_join(typed_inv, parents, "subscription_id", "_parent_id", "left", hot_ids, cfg.salt_buckets)
-    amount, status = F.col("amount"), F.col("status")
     rules = [
-        ("missing_invoice_date", F.col("invoice_date").isNull()),
-        ("missing_amount", amount.isNull()),
-        ("non_positive_amount", amount <= 0),
-        ("unsupported_currency", F.col("fx_rate_to_eur").isNull()),
-        ("unknown_status", status.isNull() | ~status.isin(*cfg.invoice_statuses)),
+        *invoice_value_rules(cfg),
         ("unknown_subscription", F.col("_parent_id").isNull()),
         ("rejected_subscription", F.col("_parent_reason").isNotNull()),
     ]

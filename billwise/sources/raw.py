@@ -59,3 +59,10 @@ def read_raw_table(spark: SparkSession, root: str, table: str) -> DataFrame:
 def read_raw_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The three raw tables under ``root``, keyed by table name."""
     return {t: read_raw_table(spark, root, t) for t in RAW_TABLES}
+
+
+def read_exchange_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Published exchange rates: currency, first day and rate as text, with the loader columns."""
+    text = [T.StructField(c, T.StringType(), True) for c in ("currency", "valid_from", "rate_to_eur")]
+    loader = raw_schema("raw_invoices").fields[-2:]
+    return spark.read.schema(T.StructType(text + loader)).parquet(table_path(root, "raw_fx_rates"))

@@ -93,3 +93,45 @@ def test_ties_do_not_depend_on_partitioning(spark):
     shuffled = {k: v.repartition(7) for k, v in raw.items()}
     second = [r.customer_id for r in reports.top_customers(BillingModels(shuffled)).orderBy("rank").collect()]
     assert first == second == sorted(f"C{i}" for i in range(30))[:25]
+
+
+def test_marts_equal_totals_over_single_paid_invoices(spark):
+    """Marts multiply totals per subscription; the revenue base has every invoice on its own."""
+    from pyspark.sql import functions as F
+
+    subs = [sub("S1"), sub("S1", "paused"), sub("S1", plan="growth"), sub("S1", plan="gold"), sub("S2"), sub("S3", plan="gold", cid="C3")]
+    invs = [inv("I1", "S1"), inv("I2", "S1", date="2026-07-02"), inv("I3", "S2"), inv("I4", "S2", amount="-1"), inv("I5", "S3"), inv("I6", "S9"), inv("I7", None)]
+    customers = [dict(customer_id=c, customer_name=c) for c in ("C1", "C3", "C4")]
+    m = BillingModels(raw_tables(spark, customers, subs, invs))
+    single = m.int_paid_invoices.groupBy("invoice_month", "plan_name").agg(F.sum("amount_eur"), F.count(F.lit(1)), F.count_distinct("subscription_id"))
+    mart = m.fct_mrr_monthly_by_plan.where("paid_invoices > 0")
+    assert sorted(map(tuple, mart.collect())) == sorted(map(tuple, single.collect()))
+    assert m.int_paid_invoices.count() == 19
+    assert {r.customer_id: r.has_excluded_records for r in m.dim_customer_ltv.collect()} == {"C1": True, "C3": True, "C4": False}
+
+
+def joins_single_invoices(df):
+    """Whether a scan of invoice dates meets a join before an aggregate in the optimised plan."""
+
+    def depth(line):
+        return len(line) - len(line.lstrip(" :+-"))
+
+    plan = df._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    for at, line in enumerate(plan):
+        if "invoice_date" in line and ("LogicalRDD" in line or "Relation" in line):
+            level = depth(line)
+            for above in reversed(plan[:at]):
+                if depth(above) < level:
+                    level = depth(above)
+                    if "Join" in above:
+                        return True
+                    if "Aggregate" in above:
+                        break
+    return False
+
+
+def test_no_single_invoice_is_joined_in_marts(spark):
+    m = BillingModels(raw_tables(spark, subscriptions=[sub("S1")], invoices=[inv("I1", "S1")]))
+    assert joins_single_invoices(m.int_paid_invoices)
+    for mart in (m.fct_mrr_monthly_by_plan, m.fct_churn_monthly, m.dim_customer_ltv):
+        assert not joins_single_invoices(mart)

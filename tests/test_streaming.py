@@ -64,11 +64,11 @@ def test_mrr_stream_matches_batch(spark):
     landing_copy(spark, raw["raw_invoices"], 3, landing)
     # Stop after the first batch, then restart and run to the end of the input.
     stop_after_first_batch(
-        start_mrr_stream(spark, landing, raw["raw_subscriptions"], f"{run}/updates", f"{run}/ck", max_files_per_trigger=1, available_now=False)
+        start_mrr_stream(spark, landing, f"{run}/updates", f"{run}/ck", max_files_per_trigger=1, available_now=False)
     )
     # Fold the first batches into a snapshot; readers merge it with the later batches.
     assert compact_updates(spark, f"{run}/updates", f"{run}/compacted") >= 0
-    start_mrr_stream(spark, landing, raw["raw_subscriptions"], f"{run}/updates", f"{run}/ck", max_files_per_trigger=1).awaitTermination()
+    start_mrr_stream(spark, landing, f"{run}/updates", f"{run}/ck", max_files_per_trigger=1).awaitTermination()
     got = mrr_from_updates(spark, f"{run}/updates", raw["raw_subscriptions"], compacted=f"{run}/compacted")
     expected = BillingModels(raw).fct_mrr_monthly_by_plan
     assert not diff_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()])
