@@ -4,8 +4,8 @@
    Texts with equal sets form one class, so exact copies cost one row from here.
 2. Classes that share a band hash may be linked. Each class is first compared
    with the class of its bands that meets most others, which connects most copies at one
-   comparison each. Only bands that still hold several components are then
-   compared in full.
+   comparison each. In bands that still hold several components, texts like that class are
+   told apart by what they changed of it, and only others are paired by band.
 3. A link counts only if the full sets overlap enough. Links are grouped to
    components, whose lowest document id stands for all.
 """
@@ -103,6 +103,71 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     )
 
 
+def _changes_from_hub(members: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """For members that have half of their shingles in common with the hub of their band: ``changes``, all others of both.
+
+    ``linked`` tells whether the two are similar enough to be linked.
+    """
+    one = sets.select("set_key", F.col("shingles").alias("own"))
+    two = sets.select(F.col("set_key").alias("hub"), F.col("shingles").alias("of_hub"))
+    sizes = F.size("own") + F.size("of_hub")
+    return (
+        members.join(one, "set_key")
+        .join(two, "hub")
+        .withColumn("changes", F.concat(F.array_except("own", "of_hub"), F.array_except("of_hub", "own")))
+        .where(3 * F.size("changes") <= sizes)
+        .select(
+            "hub",
+            "set_key",
+            "root",
+            "changes",
+            F.size("own").alias("n"),
+            ((100 + similarity) * F.size("changes") <= (100 - similarity) * sizes).alias("linked"),
+        )
+    )
+
+
+def _like_hub(changes: DataFrame, similarity: int) -> DataFrame:
+    """Pairs (a, b) that may be linked, of classes that are both like one hub but not both linked to it.
+
+    Such texts share what they have from the hub, so pairs are not sought there
+    but among their changes. To be linked, a and b must have a certain number of
+    changes in common, by their numbers of changes and shingles. One of them is
+    then among any changes of b that leave out fewer than that. The rarest are
+    taken, and most of these occur nowhere else.
+    """
+    c = 100 + similarity
+    of_member = W.partitionBy("hub", "set_key").orderBy("times", "change")
+    each = changes.select("hub", "set_key", "root", "linked", "n", F.size("changes").alias("all"), F.explode("changes").alias("change"))
+    each = each.withColumn("times", F.count(F.lit(1)).over(W.partitionBy("hub", "change")))
+    each = each.withColumn("place", F.row_number().over(of_member)).where("times > 1")
+    # Of two texts in different components, one at least isn't linked to the hub.
+    one, two = each.where("not linked").alias("one"), each.alias("two")
+    common = F.floor((c * (F.col("one.all") + F.col("two.all")) - (100 - similarity) * (F.col("one.n") + F.col("two.n"))) / (2 * c))
+    return (
+        one.join(two, ["hub", "change"])
+        .where("one.set_key <> two.set_key and one.root <> two.root")
+        .where(F.col("two.place") <= F.col("two.all") - common)
+        .select(F.least("one.set_key", "two.set_key").alias("a"), F.greatest("one.set_key", "two.set_key").alias("b"))
+        .distinct()
+    )
+
+
+def _unlike_hub(apart: DataFrame, changes: DataFrame, similarity: int) -> DataFrame:
+    """Pairs (a, b) that may be linked, of classes that share a band and of which one at least is unlike its hub."""
+    like = changes.select("hub", "set_key", F.lit(True).alias("like"))
+    rows = apart.join(like, ["hub", "set_key"], "left").withColumn("like", F.coalesce("like", F.lit(False)))
+    left, right = rows.where("not like").alias("l"), rows.alias("r")
+    # Texts that share one common passage meet in many bands. Their signatures tell them apart before a pair is made.
+    unlike = sum((F.bit_count(F.col(f"l.{b}").bitwiseXOR(F.col(f"r.{b}"))) for b in BITS), F.lit(0))
+    return (
+        left.join(right, "band")
+        .where("(r.like or l.set_key < r.set_key) and l.root <> r.root")
+        .where((100 * F.least("l.n", "r.n") >= similarity * F.greatest("l.n", "r.n")) & (unlike <= _most_unlike_bits(similarity)))
+        .select(F.least("l.set_key", "r.set_key").alias("a"), F.greatest("l.set_key", "r.set_key").alias("b"))
+    )
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, similarity: int = SIMILARITY) -> DataFrame:
     """Per row of ``docs`` (``doc_id``, ``text``): ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -155,23 +220,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: int = SIMILARIT
     )
     links = stored(_confirmed(to_hub, sets, similarity), "near-links")
     roots = connected_components(links)
-    # What the hubs left apart: classes of one band in different components, similar enough in size to be linked.
+    # What the hubs left apart: classes of one band in different components.
     apart = bands.join(roots, bands["set_key"] == roots["node"], "left").select(
         "band", "set_key", "n", F.coalesce("root", "set_key").alias("root")
     )
     apart = apart.withColumn("low", F.min("root").over(same_band)).withColumn("top", F.max("root").over(same_band))
-    apart = stored(apart.where("top <> low").drop("top", "low").join(sets.select("set_key", *BITS), "set_key"), "apart")
-    left, right = apart.alias("l"), apart.alias("r")
-    # Texts that share one common passage meet in many bands. Their signatures tell them apart before a pair is made.
-    unlike = sum((F.bit_count(F.col(f"l.{b}").bitwiseXOR(F.col(f"r.{b}"))) for b in BITS), F.lit(0))
-    rest = (
-        left.join(right, "band")
-        .where("l.set_key < r.set_key and l.root <> r.root")
-        .where((100 * F.least("l.n", "r.n") >= similarity * F.greatest("l.n", "r.n")) & (unlike <= _most_unlike_bits(similarity)))
-        .select(F.col("l.set_key").alias("a"), F.col("r.set_key").alias("b"))
-        .distinct()
-    )
-    links = links.union(_confirmed(rest, sets, similarity))
+    apart = apart.where("top <> low").drop("top", "low").join(best.select("band", F.col("hub")["set_key"].alias("hub")), "band")
+    apart = stored(apart.join(sets.select("set_key", *BITS), "set_key"), "apart")
+    changes = stored(_changes_from_hub(apart.select("hub", "set_key", "root").distinct(), sets, similarity), "hub-changes")
+    rest = _unlike_hub(apart, changes, similarity).union(_like_hub(changes, similarity)).distinct()
+    to_hub = changes.where("linked").select(F.col("set_key").alias("a"), F.col("hub").alias("b"))
+    links = links.union(to_hub).union(_confirmed(rest, sets, similarity))
     roots = stored(connected_components(links), "near-roots")
     of_class = (
         members.groupBy("set_key")
