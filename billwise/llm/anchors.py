@@ -24,9 +24,9 @@ def anchored_runs(x: np.ndarray, texts: np.ndarray, window: int, gram: int) -> d
     n = len(x) - window + 1
     if n <= 0:
         return {k: np.zeros(0, t) for k, t in (("first", int), ("last", int), ("key", np.uint64), ("content", np.uint64))}
-    running, inverse = prefix_hashes(x)
+    hashes = prefix_hashes(x)
     at = np.arange(len(x) - gram + 1)
-    grams = span_hashes(running, inverse, at, at + gram)
+    grams = span_hashes(hashes, at, at + gram)
     ranked = grams >> np.uint64(_PLACE_BITS) << np.uint64(_PLACE_BITS) | at.astype(np.uint64)
     anchor = (sliding_min(ranked, window - gram + 1) & np.uint64((1 << _PLACE_BITS) - 1)).astype(np.int64)
     whole = np.ones(n, bool)
@@ -38,7 +38,7 @@ def anchored_runs(x: np.ndarray, texts: np.ndarray, window: int, gram: int) -> d
     last = np.append(first[1:], n) - 1
     first, last = first[whole[first]], last[whole[first]]
     place = anchor[first]
-    content = span_hashes(running, inverse, first, last + window) + (place - first).astype(np.uint64)
+    content = span_hashes(hashes, first, last + window) + (place - first).astype(np.uint64)
     return {"first": first, "last": last, "key": grams[place], "content": content}
 
 

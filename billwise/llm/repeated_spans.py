@@ -1,10 +1,10 @@
-"""Exact removal of long byte strings that occur more than once in a corpus.
+"""Removal of long byte strings that occur more than once in a corpus.
 
-Suffixes are sampled at content-defined anchors, which any two equal windows of
-bytes share. Spark's disk-backed sort brings the sampled suffixes into the
-order of their content. What neighbours in that order have in common settles
-all windows around an anchor at once, where everything the windows cover is
-repeated. Only around the edges of repeats is each window compared by itself.
+Windows of bytes are grouped by content-defined anchors, which any two equal
+windows share. Spark brings the groups of one anchor together. Where all that
+the windows around an anchor cover is repeated, one hash settles them at once.
+Only around the edges of repeats is each window compared by itself. Strings
+count as equal if their 64-bit hashes are.
 """
 
 from __future__ import annotations
@@ -69,7 +69,7 @@ def _runs_task(batches: Iterator[pa.RecordBatch], window: int, gram: int) -> Ite
 
 def _windows_task(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """A hash of each window in the runs that are asked for."""
-    for ids, texts, wanted in text_batches(batches, 32):
+    for ids, _, texts, wanted in text_batches(batches, 32):
         for text_id, text, runs in zip(ids, texts, wanted, strict=True):
             raw = text.encode()
             first = np.array([r["first"] for r in runs])
@@ -80,14 +80,14 @@ def _windows_task(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
                 here = (at >= low) & (at < low + SEGMENT)
                 if not here.any():
                     continue
-                running, inverse = prefix_hashes(np.frombuffer(raw[low : low + SEGMENT + window], np.uint8))
+                hashes = prefix_hashes(np.frombuffer(raw[low : low + SEGMENT + window], np.uint8))
                 start = at[here] - low
                 yield pa.RecordBatch.from_arrays(
                     [
                         # Windows known to be repeated only stand for others to meet: their place isn't needed.
                         pa.array(np.where(settled[here], 0, text_id)),
                         pa.array(np.where(settled[here], -1, at[here]).astype(np.int32)),
-                        pa.array(span_hashes(running, inverse, start, start + window).view(np.int64)),
+                        pa.array(span_hashes(hashes, start, start + window).view(np.int64)),
                     ],
                     names=["text_id", "first", "hash"],
                 )
@@ -150,7 +150,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, gram: int = GRAM) -> D
     shared = stored(shared.select("text_id", "first", "windows", "same", (F.col("mixed") & (F.col("nth") == 1)).alias("compare")), "shared-runs")
     # Edges of repeats: one of each content is compared window by window with the others of its key.
     wanted = shared.where("compare").groupBy("text_id").agg(F.collect_list(F.struct("first", "windows", "same")).alias("runs"))
-    hashes = long.join(wanted.hint("merge"), "text_id").mapInArrow(
+    # Both joins deal out the same columns of the same rows by text_id, so Spark moves the texts once for both.
+    hashes = rows.join(wanted.hint("merge"), "text_id").mapInArrow(
         functools.partial(_windows_task, window=window), "text_id bigint, first int, hash bigint"
     )
     edges = (

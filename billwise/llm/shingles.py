@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+from typing import NamedTuple
 
 import numpy as np
 
@@ -26,29 +27,54 @@ def mix(h: np.ndarray) -> np.ndarray:
 BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 
 
+# Lengths of powers of two cancel out modulo 2**64 in some patterns, but not modulo this prime.
+_PRIME = 2**31 - 1
+
+
+def _modulo(x: np.ndarray) -> np.ndarray:
+    return x - x // np.uint64(_PRIME) * np.uint64(_PRIME)
+
+
 @functools.lru_cache(maxsize=2)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers 0 to n of an odd base, and of its inverse, modulo 2**64."""
+def _powers(n: int) -> tuple[np.ndarray, ...]:
+    """Powers 0 to n of an odd base and of its inverse, modulo 2**64 and modulo the prime."""
     out = []
     for base in (_BASE, pow(_BASE, -1, 1 << 64)):
         p = np.full(n + 1, base, np.uint64)
         p[0] = 1
         out.append(np.multiply.accumulate(p))
-    return out[0], out[1]
+    for base in (_BASE % _PRIME, pow(_BASE, -1, _PRIME)):
+        p = np.ones(1, np.uint64)
+        while len(p) <= n:
+            p = np.concatenate([p, _modulo(p * np.uint64(pow(base, len(p), _PRIME)))])
+        out.append(p[: n + 1])
+    return tuple(out)
+
+
+class PrefixHashes(NamedTuple):
+    """Running polynomial hashes of bytes under both moduli, and the inverse powers that move a span to place 0."""
+
+    wide: np.ndarray
+    wide_inverse: np.ndarray
+    prime: np.ndarray
+    prime_inverse: np.ndarray
 
 
-def prefix_hashes(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Running polynomial hash of bytes, from which ``span_hashes`` takes the hash of any span."""
+def prefix_hashes(x: np.ndarray) -> PrefixHashes:
+    """Running hashes of ``x``, from which ``span_hashes`` takes the hash of any span."""
     size = 1 << max(16, len(x).bit_length())
-    power, inverse = _powers(size)
-    running = np.zeros(len(x) + 1, np.uint64)
-    np.cumsum(BYTE_VALUES[x] * power[: len(x)], out=running[1:])
-    return running, inverse
+    power, inverse, prime_power, prime_inverse = _powers(size)
+    wide, prime = np.zeros(len(x) + 1, np.uint64), np.zeros(len(x) + 1, np.uint64)
+    np.cumsum(BYTE_VALUES[x] * power[: len(x)], out=wide[1:])
+    np.cumsum(_modulo((x + np.uint64(1)) * prime_power[: len(x)]), out=prime[1:])
+    return PrefixHashes(wide, inverse, prime, prime_inverse)
 
 
-def span_hashes(running: np.ndarray, inverse: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+def span_hashes(hashes: PrefixHashes, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """64-bit hashes of the spans [start, end): equal bytes give equal hashes wherever they lie."""
-    return mix((running[end] - running[start]) * inverse[start] + (end - start).astype(np.uint64))
+    wide = (hashes.wide[end] - hashes.wide[start]) * hashes.wide_inverse[start]
+    prime = _modulo(_modulo(hashes.prime[end] - hashes.prime[start]) * hashes.prime_inverse[start])
+    return mix(wide + mix(prime) + (end - start).astype(np.uint64))
 
 
 def word_shingles(texts: list[str | None], words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -64,7 +90,7 @@ def word_shingles(texts: list[str | None], words: int) -> tuple[np.ndarray, np.n
     if not len(starts):
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     ends = np.flatnonzero(space & np.concatenate([[False], ~space[:-1]]))
-    h = span_hashes(*prefix_hashes(x), starts, ends)
+    h = span_hashes(prefix_hashes(x), starts, ends)
     bounds = np.cumsum([len(r) + 1 for r in raw])
     text = np.searchsorted(bounds, starts, side="right")
     # Words left in the text from each word on; a shingle needs ``words`` of them, or to be the text's only one.
