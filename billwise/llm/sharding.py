@@ -8,6 +8,8 @@ the counts, exchanged, and permuted again within their shard.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
@@ -20,6 +22,8 @@ SEED = 20260728
 _ROW_BITS = 33
 # Rows that one task of the second permutation handles.
 CELL_ROWS = 100_000
+# numpy draws from fewer rows than this.
+NUMPY_ROWS = 10**9
 
 
 def communication_matrix(rows: list[int], shards: int, seed: int = SEED) -> np.ndarray:
@@ -37,6 +41,35 @@ def communication_matrix(rows: list[int], shards: int, seed: int = SEED) -> np.n
     return out
 
 
+def hypergeometric(rng: np.random.Generator, good: int, bad: int, n: int) -> int:
+    """How many of ``n`` rows, drawn without putting back, are among the ``good`` ones.
+
+    Beyond NUMPY_ROWS, draws with putting back are
+    made until one is accepted, each with the ratio of its two probabilities.
+    """
+    total = good + bad
+    if total < NUMPY_ROWS:
+        return int(rng.hypergeometric(good, bad, n))
+    if 2 * n > total:
+        return good - hypergeometric(rng, good, bad, total - n)
+    p = good / total
+
+    def ratio(k: int) -> float:
+        """Logarithm of the ratio, but for a constant."""
+        if not max(0, n - bad) <= k <= min(n, good):
+            return -math.inf
+        ways = math.lgamma(good - k + 1) + math.lgamma(bad - n + k + 1)
+        return -ways - k * math.log(p) - (n - k) * math.log1p(-p)
+
+    # The ratio is highest next to this count.
+    top = math.floor(p * (n - 1))
+    highest = max(ratio(k) for k in range(top - 1, top + 3))
+    while True:
+        k = int(rng.binomial(n, p))
+        if math.log(1 - rng.random()) <= ratio(k) - highest:
+            return k
+
+
 def _draw(rng: np.random.Generator, room: np.ndarray, n: int) -> np.ndarray:
     """Multivariate hypergeometric counts, one shard at a time."""
     out, rest = np.zeros_like(room), int(room.sum())
@@ -44,7 +77,7 @@ def _draw(rng: np.random.Generator, room: np.ndarray, n: int) -> np.ndarray:
         rest -= size
         if n and size:
             # The last shard with room takes what is left.
-            out[s] = n if not rest else rng.hypergeometric(size, rest, n)
+            out[s] = n if not rest else hypergeometric(rng, size, rest, n)
             n -= int(out[s])
     return out
 
