@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billwise.llm.common import read_table, stored
+from billwise.llm.spans import apart_from, listed, matches, replace_spans
 
 # Kinds in the order of reports. A search goes on where the last match ended (\G) or at the start of a run of
 # characters, and never gives characters back, so that long runs take linear time.
@@ -72,24 +73,8 @@ def _holds(kind: str, match: Column) -> Column:
     return F.lit(True)
 
 
-def _matches(text: Column, pattern: str) -> Column:
-    """Matches with their places: array of (start, end, match), in code points, end exclusive."""
-    between = F.split(text, pattern, -1)
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    steps = F.transform(found, lambda m, i: F.struct(F.length(F.get(between, i)).alias("gap"), m.alias("match")))
-    empty = F.expr("struct(0 as at, cast(array() as array<struct<start:int,end:int,match:string>>) as spans)")
-
-    def add(acc: Column, x: Column) -> Column:
-        start = acc["at"] + x["gap"]
-        end = start + F.length(x["match"])
-        one = F.struct(start.alias("start"), end.alias("end"), x["match"].alias("match"))
-        return F.struct(end.alias("at"), F.concat(acc["spans"], F.array(one)).alias("spans"))
-
-    return F.aggregate(steps, empty, add, lambda acc: acc["spans"])
-
-
 def _spans_of(text: Column, kind: str, rank: int) -> Column:
-    kept = F.filter(_matches(text, PATTERNS[kind]), lambda s: _holds(kind, s["match"]))
+    kept = F.filter(matches(text, PATTERNS[kind]), lambda s: _holds(kind, s["match"]))
     return F.transform(kept, lambda s: F.struct(s["start"], F.lit(rank).alias("rank"), s["end"]))
 
 
@@ -110,7 +95,7 @@ def candidates(text: Column) -> Column:
 
     def judged(s: Column) -> Column:
         match, lower = s["match"], F.lower(s["match"])
-        before = F.lower(F.substring(text, F.greatest(s["start"] - BEFORE, F.lit(0)) + 1, F.least(s["start"], F.lit(BEFORE))))
+        before = F.lower(F.right(s["before"], F.lit(BEFORE)))
         n_digits = F.length(F.regexp_replace(match, "[^0-9]", ""))
         facts = {
             "by_pattern": lower.rlike("^[0-9a-f]{32,}$") | (match.rlike("[A-Z]") & match.rlike("[a-z]") & (n_digits >= 3)),
@@ -123,7 +108,7 @@ def candidates(text: Column) -> Column:
         return F.struct(s["start"], s["end"], *[v.cast("int").alias(k) for k, v in facts.items()])
 
     kinds = ",".join(f"{k}:int" for k in ("start", "end", *VOTES, *SHAPES))
-    return F.when(text.rlike("[0-9]"), F.transform(_matches(text, CANDIDATE), judged)).otherwise(
+    return F.when(text.rlike("[0-9]"), F.transform(matches(text, CANDIDATE), judged)).otherwise(
         F.expr(f"cast(array() as array<struct<{kinds}>>)")
     )
 
@@ -195,48 +180,29 @@ def find_personal_data(docs: DataFrame, keep: list[str] | None = None) -> DataFr
         score = F.lit(weights[-1])
         for f, w in zip(facts, weights):
             score = score + c[f] * w
-        touches = F.exists("base", lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"]))
-        return (score > 0) & ~touches
+        return score > 0
 
     secrets = F.transform(
-        F.filter("_candidates", is_secret),
+        apart_from(F.filter("_candidates", is_secret), F.col("base")),
         lambda c: F.struct(c["start"], F.lit(KINDS.index("secret")).alias("rank"), c["end"]),
     )
     return rows.withColumn("spans", F.sort_array(F.concat("base", secrets))).drop("_candidates")
 
 
 def redact_personal_data(docs: DataFrame) -> DataFrame:
-    """``docs`` with every span in ``text`` replaced by its kind, such as ``<email>``; null texts stay null."""
-    names = F.array(*[F.lit(f"<{k}>") for k in KINDS])
+    """``docs`` with every span in ``text`` replaced by its kind, such as ``<email>``; null texts stay null.
 
-    def cut(acc: Column, s: Column) -> Column:
-        # A span that begins inside the one before only moves the end.
-        new = s["start"] >= acc["at"]
-        add = F.concat(
-            F.substring(F.col("text"), acc["at"] + 1, s["start"] - acc["at"]), F.get(names, s["rank"])
-        )
-        return F.struct(
-            F.greatest(acc["at"], s["end"]).alias("at"),
-            F.when(new, F.concat(acc["out"], add)).otherwise(acc["out"]).alias("out"),
-        )
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    rest = F.aggregate(
-        "spans", start, cut, lambda acc: F.concat(acc["out"], F.substring(F.col("text"), acc["at"] + 1, F.length("text")))
-    )
-    found = find_personal_data(docs)
-    return found.withColumn("text", F.when(F.size("spans") > 0, rest).otherwise(F.col("text"))).select(docs.columns)
+    Other columns stay as they are, whatever their names.
+    """
+    names = F.array(*[F.lit(f"<{k}>") for k in KINDS])
+    found = find_personal_data(docs.select(F.struct("*").alias("row"), "text"), keep=["row"])
+    text = replace_spans(F.col("row.text"), F.col("spans"), lambda s: F.get(names, s["rank"]))
+    return found.select(*[text.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns])
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and places of personal data in every document."""
 
-    def listed(spans: str) -> Column:
-        names = F.array(*map(F.lit, KINDS))
-        return F.array_join(
-            F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["rank"]), s["start"], s["end"])), ","
-        )
-
     def count(rank: int) -> Column:
         return F.size(F.filter("base", lambda s: s["rank"] == rank)).cast("bigint")
 
@@ -244,6 +210,6 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id",
         *[count(rank).alias(f"n_{kind}") for rank, kind in enumerate(PATTERNS)],
-        F.sha2(listed("base"), 256).alias("base_sha256"),
-        listed("spans").alias("spans"),
+        F.sha2(listed(F.col("base"), KINDS), 256).alias("base_sha256"),
+        listed(F.col("spans"), KINDS).alias("spans"),
     )
