@@ -7,10 +7,16 @@ Reports and checks run when the caller asks for rows; marts, loads and streams a
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+from contextlib import ExitStack
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billwise.config import DEFAULT_CONFIG
+from billwise.functions.money import money_sum
 from billwise.plans import audits, exchange_rates, history, model_checks, profiling, reports, source_checks, suite, trends
 from billwise.plans.models import BillingModels
 from billwise.session import work_root
@@ -164,6 +170,16 @@ def contractual_mrr_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.contractual_mrr_monthly(subscription_history(spark, data_dir), m.fct_mrr_monthly_by_plan, m.cfg)
 
 
+def deferred_revenue_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue earned in each month and plan, apart from what was billed ahead."""
+    from billwise.plans import deferred_revenue
+
+    m = models_at(spark, data_dir)
+    return deferred_revenue.deferred_revenue_monthly(
+        m.raw_invoices, m.base_subscriptions, m.stg_subscriptions, m.fct_mrr_monthly_by_plan, m.cfg
+    )
+
+
 def source_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the exported values of each load month differ from all loaded before."""
     return trends.source_value_drift(models_at(spark, data_dir).raw)
@@ -460,6 +476,55 @@ def refresh_billing(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_refresh(spark, m.raw, cfg=m.cfg).as_frame(spark)
 
 
+def incremental_refresh(
+    spark: SparkSession, data_dir: str, since: dt.datetime = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
+) -> DataFrame:
+    """Build the marts from the rows loaded before ``since``, take in all later ones, and show what these changed."""
+    from billwise.plans import incremental
+
+    raw, root = models_at(spark, data_dir).raw, _run_folder(spark, "incremental_marts")
+    before = incremental.update_marts(spark, raw, root, until=since)
+    after = incremental.update_marts(spark, raw, root)
+    return incremental.changed_entries(spark, root, before, after)
+
+
+def expire_mart_runs(
+    spark: SparkSession,
+    data_dir: str,
+    run_dates: Sequence[dt.date] = (dt.date(2026, 6, 1), dt.date(2026, 7, 1), dt.date(2026, 8, 1)),
+    keep: int = 2,
+) -> DataFrame:
+    """Publish the marts as of each run date, expire all but the latest runs, and show what readers get.
+
+    Readers open every run before the expiry and finish after it.
+    """
+    from billwise.plans.incremental import ENTRIES
+    from billwise.plans.models import MART_LEVELS, MART_NAMES
+    from billwise.sources.retention import RunStore
+
+    raw, store = models_at(spark, data_dir).raw, RunStore(spark, work_root(spark))
+    runs = {}
+    for day in run_dates:
+        start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
+        loaded = {t: rows.where(F.col("_loaded_at") < F.lit(start)) for t, rows in raw.items()}
+        runs[day] = run_id = store.start()
+        BillingModels(loaded).materialized(path_of=partial(store.path_of, run_id), levels=MART_LEVELS)
+        store.commit(run_id, list(MART_NAMES))
+
+    figures = []
+    with ExitStack() as readers:
+        opened = {day: readers.enter_context(store.reading(run_id)) for day, run_id in runs.items()}
+        store.expire(keep)
+        for day, tables in opened.items():
+            for mart in MART_NAMES:
+                total = tables[mart].agg(F.count(F.lit(1)), money_sum(ENTRIES[mart][1])).first()
+                figures.append((day, mart, *total))
+    store.expire(keep)
+    available = store.available()
+    rows = [(*figure, runs[figure[0]] in available) for figure in figures]
+    return spark.createDataFrame(rows, "run_date date, mart string, rows bigint, eur decimal(18,2), available boolean")
+
+
 def _run_folder(spark: SparkSession, kind: str) -> str:
     from billwise.session import work_root
     from billwise.sources.files import new_run_id

@@ -127,17 +127,11 @@ def plan_grid(spine: DataFrame, stg_subs: DataFrame) -> DataFrame:
     return spine.select(F.col("month_start").alias("revenue_month")).crossJoin(F.broadcast(plans))
 
 
-def mrr_from_subscription_months(per_sub: DataFrame, stg_subs: DataFrame, spine: DataFrame) -> DataFrame:
-    """Billed MRR in EUR, paid invoice count and distinct paying subscriptions per month and plan.
-
-    ``per_sub`` has paid EUR (``_eur``) and counts (``_n``) per subscription and
-    month. Every month and plan appears, with zeros where nothing was paid.
-    Revenue whose customer is unknown is included; months outside the spine are not.
-    Rows with no paid invoice (``_n`` = 0) may be present and do not count.
-    """
+def mrr_facts(per_sub: DataFrame, stg_subs: DataFrame) -> DataFrame:
+    """The months and plans with paid revenue. No subscription counts in another's figures, so parts can be added up."""
     subs = stg_subs.select("subscription_id", "plan_name")
     paid = per_sub.filter(F.col("_n") > 0)
-    facts = (
+    return (
         paid.join(subs, "subscription_id", "inner")
         .groupBy(F.col("invoice_month").alias("revenue_month"), "plan_name")
         .agg(
@@ -146,9 +140,24 @@ def mrr_from_subscription_months(per_sub: DataFrame, stg_subs: DataFrame, spine:
             F.count_distinct("subscription_id").alias("paying_subscriptions"),
         )
     )
+
+
+def mrr_from_subscription_months(per_sub: DataFrame, stg_subs: DataFrame, spine: DataFrame) -> DataFrame:
+    """Billed MRR in EUR, paid invoice count and distinct paying subscriptions per month and plan.
+
+    ``per_sub`` has paid EUR (``_eur``) and counts (``_n``) per subscription and
+    month. Every month and plan appears, with zeros where nothing was paid.
+    Revenue whose customer is unknown is included; months outside the spine are not.
+    Rows with no paid invoice (``_n`` = 0) may be present and do not count.
+    """
+    return filled_mrr(mrr_facts(per_sub, stg_subs), plan_grid(spine, stg_subs))
+
+
+def filled_mrr(facts: DataFrame, grid: DataFrame) -> DataFrame:
+    """The MRR mart from its facts: one row per month and plan of ``grid``."""
     filled = zero_fill(
         facts,
-        plan_grid(spine, stg_subs),
+        grid,
         ["revenue_month", "plan_name"],
         {"mrr_eur": F.lit(0), "paid_invoices": F.lit(0), "paying_subscriptions": F.lit(0)},
     )
@@ -170,9 +179,9 @@ def churned_subscriptions(stg_subs: DataFrame, cfg: BillingConfig) -> DataFrame:
     )
 
 
-def fct_churn_monthly(stg_subs: DataFrame, spine: DataFrame, cfg: BillingConfig) -> DataFrame:
-    """Churned subscriptions and their contractual monthly price per spine month."""
-    facts = (
+def churn_facts(stg_subs: DataFrame, cfg: BillingConfig) -> DataFrame:
+    """The months in which subscriptions churned, their number and contractual monthly price."""
+    return (
         churned_subscriptions(stg_subs, cfg)
         .groupBy(F.trunc("end_date", "month").alias("churn_month"))
         .agg(
@@ -180,6 +189,15 @@ def fct_churn_monthly(stg_subs: DataFrame, spine: DataFrame, cfg: BillingConfig)
             F.sum("monthly_price").alias("churned_mrr_eur"),
         )
     )
+
+
+def fct_churn_monthly(stg_subs: DataFrame, spine: DataFrame, cfg: BillingConfig) -> DataFrame:
+    """Churned subscriptions and their contractual monthly price per spine month."""
+    return filled_churn(churn_facts(stg_subs, cfg), spine)
+
+
+def filled_churn(facts: DataFrame, spine: DataFrame) -> DataFrame:
+    """The churn mart from its facts: one row per spine month."""
     grid = spine.select(F.col("month_start").alias("churn_month"))
     filled = zero_fill(
         facts, grid, ["churn_month"], {"churned_subscriptions": F.lit(0), "churned_mrr_eur": F.lit(0)}

@@ -9,7 +9,7 @@ once as the same logical plan, so Spark can reuse their shuffles.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +45,9 @@ STORED_LEVELS = (
     MART_NAMES,
 )
 
+# What the marts alone need.
+MART_LEVELS = (("base_subscriptions", "invoice_totals"), ("subscription_months",), ("int_month_spine",), MART_NAMES)
+
 
 class BillingModels:
     """The billing model graph over ``raw`` (raw_customers, raw_subscriptions, raw_invoices)."""
@@ -173,7 +176,10 @@ class BillingModels:
         )
 
     def materialized(
-        self, folder: str | None = None, path_of: Callable[[str], str] | None = None
+        self,
+        folder: str | None = None,
+        path_of: Callable[[str], str] | None = None,
+        levels: Sequence[Sequence[str]] = STORED_LEVELS,
     ) -> "BillingModels":
         """A copy whose shared models are written once as Parquet tables and read back.
 
@@ -184,7 +190,7 @@ class BillingModels:
         and pushdown. Tables go to a new folder under the session's shared
         ``spark.checkpoint.dir`` unless ``folder`` is given; ``path_of`` can
         place individual models elsewhere (the refresh puts the marts straight
-        into their unpublished run folders).
+        into their unpublished run folders). ``levels`` names the models to store.
         """
         from billwise.session import work_root
         from billwise.sources.files import new_run_id
@@ -199,8 +205,8 @@ class BillingModels:
             getattr(out, name).write.mode("errorifexists").parquet(path)
             return spark.read.parquet(path)
 
-        with ThreadPoolExecutor(max_workers=max(len(level) for level in STORED_LEVELS)) as pool:
-            for level in STORED_LEVELS:
+        with ThreadPoolExecutor(max_workers=max(len(level) for level in levels)) as pool:
+            for level in levels:
                 # Plans are built here, in this thread; only the writes run in the pool.
                 for name in level:
                     getattr(out, name)

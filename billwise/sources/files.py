@@ -48,3 +48,15 @@ def stream_path(spark: SparkSession, path: str) -> str:
     if is_directory(spark, path) or any(ch in path for ch in "*?[{"):
         return path
     return f"{path[:-1]}[{path[-1]}]"
+
+
+def create_file(spark: SparkSession, path: str) -> None:
+    """Make an empty file, with its folders; fails if it exists."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.create(hpath, False).close()
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder that the caller itself has made."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.delete(hpath, True)
