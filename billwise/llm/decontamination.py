@@ -2,8 +2,8 @@
 
 Every passage of every document is a query to a BM25 index of the items. Items
 that score above a threshold are checked word by word: a leak is a passage
-that holds most of the five-word shingles of an item, question and answer
-together. The answer is an item's last sentence.
+that holds most of the five-word shingles of an item and also at least half of
+the words of its answer, its last sentence. A question alone is no leak.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from billwise.llm.item_index import ItemIndex
 
 SHINGLE = 5
 OVERLAP = 0.8
+# Share of the answer's words that a passage must hold. Answers are short, so one edit may change most of their shingles.
+ANSWER_OVERLAP = 0.5
 # Score, as a share of the item's own, from which an item is checked word by word.
 LEAST_SCORE = 0.5
 # Items in one index, which every task holds. More items make more indexes, each with its own pass over the documents.
@@ -44,14 +46,14 @@ class LeakFinder:
         self.shingles = [_shingles(w) for w in words]
         # The last sentence or line that has text after an earlier one.
         split = [re.split(r"(?<=[.?!])\s+|\n", t.strip()) for t in texts]
-        self.answers = [_shingles(s[-1].split()) for s in split]
+        self.answers = [set(s[-1].split()) for s in split]
         self.index = ItemIndex(words)
         self.bounds = self.index.block_bounds()
         # Passages overlap by half, so each item lies whole in one of them.
         self.step = max(128, *map(len, words)) if words else 128
 
     def find(self, text: str | None) -> dict[int, tuple[float, float, float]]:
-        """Items held by a text: item number to (score, share of its shingles, share of its answer's)."""
+        """Items held by a text: item number to (score, share of its shingles, share of its answer's words)."""
         words = (text or "").lower().split()
         if not words or not self.ids:
             return {}
@@ -80,9 +82,10 @@ class LeakFinder:
                 held = held or _shingles(words[a:b])
                 share = len(self.shingles[item] & held) / len(self.shingles[item])
                 if share >= OVERLAP and share > found.get(item, (0, 0, 0))[1]:
-                    # A short answer may be part of a longer shingle only.
                     answer = self.answers[item]
-                    found[item] = (score, share, len(answer & held) / max(1, len(answer)))
+                    answered = len(answer.intersection(words[a:b])) / len(answer)
+                    if answered >= ANSWER_OVERLAP:
+                        found[item] = (score, share, answered)
         return found
 
 
@@ -117,7 +120,7 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """One row per row of ``docs`` and item that it holds: ``score``, ``overlap`` and ``answer_overlap``.
 
     ``overlap`` is the share of the item's shingles found together in one
-    passage. Words are compared in lower case. Null and empty texts hold
+    passage, ``answer_overlap`` that of its answer's words. Words are compared in lower case. Null and empty texts hold
     nothing; repeated items are each reported.
     """
     spark = docs.sparkSession
@@ -136,7 +139,7 @@ def _clean_task(batches: Iterator[pa.RecordBatch], finder) -> Iterator[pa.Record
 
 
 def drop_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that hold no item, columns unchanged."""
+    """The rows of ``docs`` that hold no item, columns unchanged. Rows with null or empty texts stay, as do repeated rows."""
     for finder in leak_finders(items):
         task = functools.partial(_clean_task, finder=docs.sparkSession.sparkContext.broadcast(finder))
         docs = docs.mapInArrow(task, docs.schema)

@@ -30,8 +30,8 @@ FILTERS = 8
 UNKNOWN = "und"
 # Documents a language is learned from, about; the sample that reaches the driver is bounded by it.
 DOCS_PER_LANGUAGE = 800
-# Characters of a sampled document that training may draw its windows from.
-TRAIN_CHARS = 2000
+# Pieces that training takes from a sampled document, evenly spread over its whole text, each of a window's length.
+PIECES = 8
 
 
 @dataclass
@@ -141,11 +141,23 @@ def train(texts: list[str], languages: list[str], epochs: int = 6, rate: float =
     return net
 
 
+def _spread_pieces(text: Column) -> Column:
+    """Pieces from start to end of a text, joined by spaces; a text no longer than all of them stays whole."""
+    room = F.length(text) - WINDOW
+
+    def piece(i: Column) -> Column:
+        return F.substring(text, F.floor(i * room / (PIECES - 1)).cast("int") + 1, F.lit(WINDOW))
+
+    pieces = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(PIECES - 1)), piece), " ")
+    return F.when(F.length(text) <= PIECES * WINDOW, text).otherwise(pieces)
+
+
 def fit_languages(docs: DataFrame, per_language: int = DOCS_PER_LANGUAGE) -> ByteNet | None:
     """Learn the languages of ``docs`` (``text``, ``lang``); None if no row has both.
 
     About ``per_language`` documents of each language are taken, spread over
-    the table by a hash of their text.
+    the table by a hash of their text. Equal texts are drawn together and count
+    once, so that what reaches one place stays bounded.
     """
     known = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text")
     counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
@@ -153,9 +165,10 @@ def fit_languages(docs: DataFrame, per_language: int = DOCS_PER_LANGUAGE) -> Byt
         return None
     share = F.create_map(*[F.lit(x) for g, n in counts.items() for x in (g, min(1.0, per_language / n))])
     drawn = F.pmod(F.xxhash64("text", F.lit(11)), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000
-    rows = known.where(drawn).select("lang", F.substring("text", 1, TRAIN_CHARS).alias("text")).collect()
+    pieces = known.select("lang", "text", _spread_pieces(F.col("text")).alias("pieces"))
+    rows = pieces.where(drawn).select("lang", F.col("pieces").alias("text")).distinct().collect()
     if not rows:
-        rows = known.limit(per_language).collect()
+        rows = pieces.select("lang", F.col("pieces").alias("text")).limit(per_language).collect()
     rows.sort(key=lambda r: (r["lang"], r["text"]))
     return train([r["text"] for r in rows], [r["lang"] for r in rows])
 

@@ -219,6 +219,15 @@ def test_decontamination(spark):
     assert decontamination.find_leaks(docs, benchmark.where("item_id > 1")).count() == 0
 
 
+def test_a_question_without_its_answer_is_no_leak(spark):
+    question = made_up_text(8, 60)
+    # Made-up items: an answer of two words and one of the whole item.
+    benchmark = spark.createDataFrame([(1, question + "? forty two."), (2, made_up_text(9, 30))], "item_id bigint, text string")
+    texts = [(1, question + "? unknown, sorry."), (2, question + "? forty two!"), (3, "so: " + made_up_text(9, 30) + " end")]
+    found = decontamination.find_leaks(spark.createDataFrame(texts, "doc_id bigint, text string"), benchmark)
+    assert {(r.doc_id, r.item_id): r.answer_overlap for r in found.collect()} == {(2, 1): 0.5, (3, 2): 1.0}
+
+
 def test_index_search_equals_full_scores():
     items = [made_up_text(k, 30, 60).split() for k in range(700)]
     index = decontamination.ItemIndex(items)
@@ -280,6 +289,18 @@ def test_language_of_held_out_texts(spark, empty):
     assert language_id.fit_languages(empty) is None
 
 
+def test_languages_are_learned_from_the_ends_of_long_texts(spark):
+    # Made-up texts that start alike for longer than all pieces together, each twice.
+    same = "zz " * 2000
+    rows = [(k, same + text * 40, lang) for k, text, lang in labelled_languages(90)]
+    docs = spark.createDataFrame(rows * 2, "doc_id bigint, text string, lang string")
+    net = language_id.fit_languages(docs)
+    new = spark.createDataFrame([(k, t) for k, t, _ in labelled_languages(120) if k >= 90], "doc_id bigint, text string")
+    want = {k: g for k, _, g in labelled_languages(120)}
+    got = language_id.predict_languages(new, net).collect()
+    assert len(got) == 30 and sum(r.lang_pred == want[r.doc_id] for r in got) >= 28
+
+
 def test_quality_of_held_out_texts(spark):
     good = [(k, made_up_text(k, 80), 1) for k in range(0, 200, 2)]
     bad = [(k, "### ".join(made_up_text(k, 80).split()), 0) for k in range(1, 200, 2)]
