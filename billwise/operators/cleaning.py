@@ -48,15 +48,19 @@ def normalize_text(df: DataFrame, spec: Mapping[str, str]) -> DataFrame:
     return df.withColumns(exprs)
 
 
-def strict_cast(df: DataFrame, types: Mapping[str, str], fmt: str = "yyyy-MM-dd") -> DataFrame:
-    """Type text columns as ``date`` or ``decimal(p,s)``; blank is NULL, malformed raises."""
+def strict_cast(df: DataFrame, types: Mapping[str, str], fmt: str = "yyyy-MM-dd", table: str = "") -> DataFrame:
+    """Type text columns as ``date`` or ``decimal(p,s)``; blank is NULL, malformed raises.
+
+    The error names the column, and the ``table`` if given.
+    """
     exprs: dict[str, Column] = {}
     for name, typ in types.items():
+        label = f"{table}.{name}" if table else name
         if typ == "date":
-            exprs[name] = strict_date(name, name, fmt)
+            exprs[name] = strict_date(name, label, fmt)
         elif typ.startswith("decimal("):
             precision, scale = (int(x) for x in typ[len("decimal(") : -1].split(","))
-            exprs[name] = strict_decimal(name, precision, name, scale)
+            exprs[name] = strict_decimal(name, precision, label, scale)
         else:
             raise ValueError(f"strict_cast supports date and decimal, not {typ}")
     return df.withColumns(exprs)

@@ -13,7 +13,7 @@ from billwise.config import BillingConfig
 from billwise.functions.money import MONEY_TYPE, fx_rate, money_sum, to_cents
 from billwise.functions.parse import strict_date, strict_decimal
 from billwise.functions.text import lower_trim, trim_spaces, upper_trim
-from billwise.operators.checks import matching_pairs, multiset_difference
+from billwise.operators.checks import check_unique_combination, matching_pairs, multiset_difference
 from billwise.operators.joins import salted_join
 from billwise.plans.marts import churned_subscriptions
 from billwise.plans.models import BillingModels
@@ -174,11 +174,8 @@ def monthly_marts_cover_spine(m: BillingModels) -> DataFrame:
 
 def invoice_month_uniqueness(m: BillingModels) -> DataFrame:
     """Subscription-months with more than one usable invoice, any status."""
-    return (
-        m.stg_invoices.groupBy("subscription_id", "invoice_month")
-        .agg(F.count(F.lit(1)).alias("invoices"))
-        .filter(F.col("invoices") > 1)
-    )
+    repeated = check_unique_combination(m.stg_invoices, ["subscription_id", "invoice_month"])
+    return repeated.withColumnRenamed("occurrences", "invoices")
 
 
 __all__ = [

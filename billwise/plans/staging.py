@@ -14,9 +14,17 @@ from pyspark.sql import functions as F
 
 from billwise.config import BillingConfig
 from billwise.functions.money import MONEY_TYPE
-from billwise.functions.parse import strict_date, strict_decimal
-from billwise.functions.text import blank_to_null, is_valid_email, lower_trim, trim_spaces, upper_trim
-from billwise.operators.cleaning import classify_rows, convert_currency, dedup_exact, split_quarantine
+from billwise.functions.parse import strict_date
+from billwise.functions.text import blank_to_null
+from billwise.operators.cleaning import (
+    classify_rows,
+    clean_email,
+    convert_currency,
+    dedup_exact,
+    normalize_text,
+    split_quarantine,
+    strict_cast,
+)
 from billwise.operators.joins import salted_join
 from billwise.sources.raw import BUSINESS_COLUMNS
 
@@ -48,17 +56,11 @@ def typed_subscriptions(raw_subs: DataFrame, cfg: BillingConfig, extra: Sequence
     Ids are trimmed only (a blank id stays ''), plan and status are trimmed and
     lower-cased, the price is rounded to cents and dates are strict ISO dates.
     """
-    fmt = cfg.date_format
-    return raw_subs.select(
-        trim_spaces("subscription_id").alias("subscription_id"),
-        trim_spaces("customer_id").alias("customer_id"),
-        lower_trim("plan_name").alias("plan_name"),
-        strict_decimal("monthly_price", 10, "raw_subscriptions.monthly_price").alias("monthly_price"),
-        strict_date("start_date", "raw_subscriptions.start_date", fmt).alias("start_date"),
-        strict_date("end_date", "raw_subscriptions.end_date", fmt).alias("end_date_raw"),
-        lower_trim("status").alias("status"),
-        *extra,
-    )
+    ids = {"subscription_id": "trim", "customer_id": "trim"}
+    texts = normalize_text(raw_subs, {**ids, "plan_name": "lower", "status": "lower"})
+    types = {"monthly_price": "decimal(10,2)", "start_date": "date", "end_date": "date"}
+    typed = strict_cast(texts, types, cfg.date_format, "raw_subscriptions")
+    return typed.withColumnRenamed("end_date", "end_date_raw").select(*SUBSCRIPTION_COLUMNS, *extra)
 
 
 def subscription_reject_rules(cfg: BillingConfig) -> list:
@@ -84,16 +86,10 @@ def base_subscriptions(raw_subs: DataFrame, cfg: BillingConfig) -> DataFrame:
 
 def typed_invoices(raw_inv: DataFrame, cfg: BillingConfig, extra: Sequence[str] = ()) -> DataFrame:
     """Type raw invoice rows and add the EUR rate and amount. Never de-duplicates."""
-    fmt = cfg.date_format
-    typed = raw_inv.select(
-        trim_spaces("invoice_id").alias("invoice_id"),
-        trim_spaces("subscription_id").alias("subscription_id"),
-        strict_date("invoice_date", "raw_invoices.invoice_date", fmt).alias("invoice_date"),
-        strict_decimal("amount", 12, "raw_invoices.amount").alias("amount"),
-        upper_trim("currency").alias("currency"),
-        lower_trim("status").alias("status"),
-        *extra,
-    )
+    ids = {"invoice_id": "trim", "subscription_id": "trim"}
+    texts = normalize_text(raw_inv, {**ids, "currency": "upper", "status": "lower"})
+    typed = strict_cast(texts, {"invoice_date": "date", "amount": "decimal(12,2)"}, cfg.date_format, "raw_invoices")
+    typed = typed.select(*BUSINESS_COLUMNS["raw_invoices"], *extra)
     return convert_currency(typed, "amount", "currency", cfg.fx_rates)
 
 
@@ -154,13 +150,12 @@ def stg_customers(raw_cust: DataFrame, base_subs: DataFrame, cfg: BillingConfig)
     included. The raw email and date text are kept beside the cleaned values.
     """
     distinct_rows = dedup_exact(raw_cust, BUSINESS_COLUMNS["raw_customers"])
-    typed = distinct_rows.select(
-        trim_spaces("customer_id").alias("customer_id"),
-        trim_spaces("customer_name").alias("customer_name"),
-        blank_to_null("email").alias("email_raw"),
-        F.nullif(upper_trim("country"), F.lit("")).alias("country"),
-        blank_to_null("created_at").alias("created_at_raw"),
-        strict_date("created_at", "raw_customers.created_at", cfg.date_format).alias("_created"),
+    texts = normalize_text(distinct_rows, {"customer_id": "trim", "customer_name": "trim", "country": "upper_blank_null"})
+    typed = clean_email(texts).withColumns(
+        {
+            "created_at_raw": blank_to_null("created_at"),
+            "_created": strict_date("created_at", "raw_customers.created_at", cfg.date_format),
+        }
     )
     # One row per customer id before the join, so customers never fan out.
     first_start = base_subs.groupBy("customer_id").agg(F.min("start_date").alias("_first_start"))
@@ -170,7 +165,7 @@ def stg_customers(raw_cust: DataFrame, base_subs: DataFrame, cfg: BillingConfig)
     return joined.select(
         typed["customer_id"],
         F.col("customer_name"),
-        F.when(is_valid_email("email_raw"), F.col("email_raw")).alias("email"),
+        F.col("email"),
         F.col("email_raw"),
         F.col("country"),
         F.when(trusted, created).alias("created_at"),
