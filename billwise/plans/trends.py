@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from billwise.config import BillingConfig
 from billwise.functions.money import MONEY_TYPE, money_sum
 from billwise.operators.cleaning import zero_fill
+from billwise.operators.joins import salted_join
 from billwise.plans.marts import paid_by_cutoff, plan_grid
 from billwise.plans.staging import classify_invoices, typed_invoices
 
@@ -75,15 +76,13 @@ def mrr_restatements(raw_inv: DataFrame, base_subs: DataFrame, stg_subs: DataFra
     """How the MRR of each invoice month grew with the months in which its invoices were loaded."""
     loaded = ["_loaded_at"]
     invoices = classify_invoices(typed_invoices(raw_inv, cfg, loaded), base_subs, cfg, loaded, cfg.hot_subscription_ids)
-    per_sub = (
-        paid_by_cutoff(invoices.where("reject_reason is null"), cfg)
-        .groupBy("subscription_id", F.trunc("invoice_date", "month").alias("invoice_month"), _utc_month("_loaded_at").alias("load_month"))
-        .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("amount_eur").cast(MONEY_TYPE)).alias("eur"))
-    )
+    paid = paid_by_cutoff(invoices.where("reject_reason is null"), cfg)
+    subs = stg_subs.select(F.col("subscription_id").alias("_sid"))
+    # Straight to months: totals per subscription would be nearly as many as the invoices.
     added = (
-        per_sub.join(stg_subs.select("subscription_id"), "subscription_id")
-        .groupBy("invoice_month", "load_month")
-        .agg(F.sum("n").alias("added_invoices"), money_sum("eur").alias("added_mrr_eur"))
+        salted_join(paid, subs, "subscription_id", "_sid", "inner", cfg.hot_subscription_ids, cfg.salt_buckets)
+        .groupBy(F.trunc("invoice_date", "month").alias("invoice_month"), _utc_month("_loaded_at").alias("load_month"))
+        .agg(F.count(F.lit(1)).alias("added_invoices"), money_sum(F.col("amount_eur").cast(MONEY_TYPE)).alias("added_mrr_eur"))
     )
     so_far = W.partitionBy("invoice_month").orderBy("load_month")
     return added.withColumn("known_mrr_eur", F.sum("added_mrr_eur").over(so_far).cast(MONEY_TYPE))
