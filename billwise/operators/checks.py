@@ -32,11 +32,17 @@ def check_unique(df: DataFrame, col: str, value_col: str = "value") -> DataFrame
 
 
 def check_unique_combination(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """One row per key tuple held by more than one row; NULLs group together."""
+    """One row per key tuple held by more than one row; NULLs group together.
+
+    Grouping by the tuple as one value puts a shuffle between the partial and
+    the full counts, even where rows already lie together by one of the
+    columns, so no task holds both in memory.
+    """
     return (
-        df.groupBy(*cols)
+        df.groupBy(F.struct(*cols).alias("_key"))
         .agg(F.count(F.lit(1)).alias("occurrences"))
         .filter(F.col("occurrences") > 1)
+        .select("_key.*", "occurrences")
     )
 
 
