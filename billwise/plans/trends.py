@@ -40,16 +40,25 @@ def mrr_movement(sub_months: DataFrame, stg_subs: DataFrame, spine: DataFrame) -
     ``sub_months`` holds paid EUR per subscription and month. A subscription
     that returns after a month without revenue counts as new again.
     """
+    versions = stg_subs.groupBy("subscription_id", "plan_name").agg(F.count(F.lit(1)).alias("_versions"))
+    in_order = W.partitionBy("subscription_id", "plan_name").orderBy("invoice_month")
+    eur, month = F.col("eur"), F.col("invoice_month")
     billed = (
         sub_months.where("_n > 0")
-        .join(stg_subs.select("subscription_id", "plan_name"), "subscription_id")
-        .select("subscription_id", "plan_name", "invoice_month", "_eur")
-    )
-    # Every amount is this month's revenue and, a month later, the revenue of the month before.
-    sides = F.array(
-        F.struct(F.col("invoice_month").alias("month"), F.col("_eur").alias("now"), F.lit(0).cast(MONEY_TYPE).alias("before")),
-        F.struct(F.add_months("invoice_month", 1).alias("month"), F.lit(0).cast(MONEY_TYPE).alias("now"), F.col("_eur").alias("before")),
+        .join(versions.hint("shuffle_hash"), "subscription_id")
+        .select("subscription_id", "plan_name", "invoice_month", (F.col("_eur") * F.col("_versions")).cast("decimal(28,2)").alias("eur"))
+        .withColumns(
+            {
+                "previous": F.when(F.lag(month).over(in_order) == F.add_months(month, -1), F.lag(eur).over(in_order)),
+                "goes_on": F.coalesce(F.lead(month).over(in_order) == F.add_months(month, 1), F.lit(False)),
+            }
+        )
     )
+    # A month's revenue beside that of the month before, and a month without revenue after the last one.
+    zero = F.lit(0).cast("decimal(28,2)")
+    this_month = F.struct(month.alias("revenue_month"), eur.alias("now"), F.coalesce("previous", zero).alias("before"))
+    month_after = F.struct(F.add_months(month, 1).alias("revenue_month"), zero.alias("now"), eur.alias("before"))
+    sides = F.when(F.col("goes_on"), F.array(this_month)).otherwise(F.array(this_month, month_after))
     now, before = F.col("now"), F.col("before")
     change = now - before
     parts = {
@@ -61,9 +70,7 @@ def mrr_movement(sub_months: DataFrame, stg_subs: DataFrame, spine: DataFrame) -
         "closing_mrr_eur": now,
     }
     facts = (
-        billed.select("subscription_id", "plan_name", F.inline(sides))
-        .groupBy("subscription_id", "plan_name", F.col("month").alias("revenue_month"))
-        .agg(F.sum("now").alias("now"), F.sum("before").alias("before"))
+        billed.select("plan_name", F.inline(sides))
         .groupBy("revenue_month", "plan_name")
         .agg(*[money_sum(value).alias(name) for name, value in parts.items()])
     )
