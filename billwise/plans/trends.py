@@ -34,6 +34,10 @@ def _months(first: Column, last: Column) -> Column:
     return F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH")))
 
 
+def _month_bit(day: str) -> Column:
+    return F.call_function("shiftleft", F.lit(1), F.month(day))
+
+
 def mrr_movement(sub_months: DataFrame, stg_subs: DataFrame, spine: DataFrame) -> DataFrame:
     """Each month's change in billed MRR per plan as new, expansion, contraction and churned revenue.
 
@@ -130,16 +134,27 @@ def missing_invoices(raw_inv: DataFrame, stg_subs: DataFrame, cfg: BillingConfig
     """
     last_full = F.add_months(F.lit(cfg.cutoff_month), -1)
     last = F.when(F.col("status") == "cancelled", F.least(F.add_months(F.trunc("end_date", "month"), -1), last_full)).otherwise(last_full)
+    first_day, year_end = F.make_date("year", F.lit(1), F.lit(1)), F.make_date("year", F.lit(12), F.lit(1))
     due = (
         stg_subs.where("subscription_id is not null and (status <> 'cancelled' or end_date is not null)")
         .select("subscription_id", "monthly_price", F.trunc("start_date", "month").alias("first"), last.alias("last"))
         .where("first <= last")
-        .select("subscription_id", "monthly_price", _months(F.col("first"), F.col("last")).alias("missing_month"))
-        .groupBy("subscription_id", "missing_month")
+        .select("*", F.explode(F.sequence(F.year("first"), F.year("last"))).alias("year"))
+    )
+    # One row per subscription and year, with a bit for each month that has an invoice.
+    billed = (
+        typed_invoices(raw_inv, cfg)
+        .groupBy("subscription_id", F.year("invoice_date").alias("year"))
+        .agg(F.bit_or(_month_bit("invoice_date")).alias("billed"))
+    )
+    return (
+        due.join(billed.hint("shuffle_hash"), ["subscription_id", "year"], "left")
+        .select("*", _months(F.greatest("first", first_day), F.least("last", year_end)).alias("missing_month"))
+        .where(F.coalesce("billed", F.lit(0)).bitwiseAND(_month_bit("missing_month")) == 0)
+        .groupBy("subscription_id", "year", "missing_month")
         .agg(F.max("monthly_price").cast("decimal(10,2)").alias("expected_eur"))
+        .drop("year")
     )
-    billed = typed_invoices(raw_inv, cfg).select("subscription_id", F.trunc("invoice_date", "month").alias("missing_month"))
-    return due.join(billed.distinct(), ["subscription_id", "missing_month"], "left_anti")
 
 
 def customer_cohort_retention(stg_cust: DataFrame, stg_subs: DataFrame, cfg: BillingConfig) -> DataFrame:
