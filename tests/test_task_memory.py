@@ -27,6 +27,28 @@ def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize(
+    "query", ["base_invoices", "stg_invoices", "approx_paying_subscriptions"]
+)
+def test_invoices_are_not_sorted_to_meet_subscriptions(spark, no_broadcast, query):
+    plan = plan_of(getattr(jobs, query)(spark, str(data_root() / "odd")))
+    assert "ShuffledHashJoin" in plan
+    assert "SortMergeJoin" not in plan
+
+
+def test_restatements_hold_no_group_per_subscription(spark, no_broadcast):
+    plan = plan_of(jobs.mrr_restatements(spark, str(data_root() / "odd")))
+    assert "SortMergeJoin" not in plan
+    assert "HashAggregate(keys=[subscription_id" not in plan
+
+
+def test_partial_and_full_counts_are_in_different_tasks(spark):
+    rows = spark.createDataFrame([("a", 1), ("a", 1), ("a", 2), (None, 1), (None, 1)], "k string, n int")
+    repeated = check_unique_combination(rows.repartition("k"), ["k", "n"])
+    assert plan_of(repeated).count("Exchange") == 2
+    assert sorted(map(tuple, repeated.collect()), key=str) == [("a", 1, 2), (None, 1, 2)]
+
+
 def _tables(spark, months):
     """One subscription from 2025-11 with an invoice of each amount in ``months``."""
     sub = {"subscription_id": "S1", "customer_id": "C1", "plan_name": "growth", "monthly_price": "50", "start_date": "2025-11-05", "status": "active"}
@@ -35,3 +57,48 @@ def _tables(spark, months):
         for n, (day, eur) in enumerate(months.items())
     ]
     return raw_tables(spark, subscriptions=[sub], invoices=invoices)
+
+
+def test_missing_months_over_a_turn_of_the_year(spark, no_broadcast):
+    from billwise.plans.models import BillingModels
+    from billwise.plans.trends import missing_invoices
+
+    m = BillingModels(_tables(spark, {"2025-12-31": "50", "2026-01-01": "50", "2026-05-09": "50"}))
+    missing = missing_invoices(m.raw_invoices, m.stg_subscriptions, m.cfg)
+    assert "SortMergeJoin" not in plan_of(missing)
+    months = [dt.date(2025, 11, 1), *[dt.date(2026, n, 1) for n in (2, 3, 4, 6)]]
+    assert sorted(map(tuple, missing.collect())) == [("S1", month, Decimal("50.00")) for month in months]
+
+
+def test_movement_with_a_gap(spark, no_broadcast):
+    from billwise.plans.models import BillingModels
+    from billwise.plans.trends import mrr_movement
+
+    m = BillingModels(_tables(spark, {"2025-12-31": "50", "2026-01-01": "70", "2026-03-09": "20", "2026-04-09": "5"}))
+    movement = mrr_movement(m.subscription_months, m.stg_subscriptions, m.int_month_spine)
+    assert "HashAggregate(keys=[subscription_id, plan_name, month" not in plan_of(movement)
+    parts = ("new", "expansion", "contraction", "churned")
+    found = {r.revenue_month.isoformat()[:7]: [int(r[f"{p}_mrr_eur"]) for p in parts] for r in movement.where("opening_mrr_eur + closing_mrr_eur > 0").collect()}
+    assert found == {
+        "2025-12": [50, 0, 0, 0],
+        "2026-01": [0, 20, 0, 0],
+        "2026-02": [0, 0, 0, -70],
+        "2026-03": [20, 0, 0, 0],
+        "2026-04": [0, 0, -15, 0],
+        "2026-05": [0, 0, 0, -5],
+    }
+
+
+def test_quarantine_stream_spreads_a_busy_subscription(spark, tmp_path):
+    from billwise.streaming.invoices import read_sink, start_invoice_quarantine
+
+    # So few rows would otherwise be put together again.
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")
+    tables = _tables(spark, {f"2026-01-{day:02d}": "50" for day in range(1, 29)})
+    tables["raw_invoices"].coalesce(1).write.parquet(f"{tmp_path}/in")
+    start_invoice_quarantine(spark, f"{tmp_path}/in", tables["raw_subscriptions"], f"{tmp_path}/out", f"{tmp_path}/ck").awaitTermination()
+    spark.conf.unset(merging)
+    rows = read_sink(spark, f"{tmp_path}/out")
+    assert rows.count() == 28
+    assert rows.select(F.input_file_name()).distinct().count() > 1
