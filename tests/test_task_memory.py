@@ -28,7 +28,7 @@ def plan_of(df):
 
 
 @pytest.mark.parametrize(
-    "query", ["base_invoices", "stg_invoices", "rej_invoices", "approx_paying_subscriptions"]
+    "query", ["base_invoices", "stg_invoices", "rej_invoices", "approx_paying_subscriptions", "invoices_dispositioned"]
 )
 def test_invoices_are_not_sorted_to_meet_subscriptions(spark, no_broadcast, query):
     plan = plan_of(getattr(jobs, query)(spark, str(data_root() / "odd")))
