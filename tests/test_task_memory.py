@@ -102,3 +102,8 @@ def test_quarantine_stream_spreads_a_busy_subscription(spark, tmp_path):
     rows = read_sink(spark, f"{tmp_path}/out")
     assert rows.count() == 28
     assert rows.select(F.input_file_name()).distinct().count() > 1
+
+
+def test_report_reads_stored_invoices(spark):
+    report = jobs.report_payload(spark, str(data_root() / "odd"))
+    assert any("/base_invoices/" in path for path in report.inputFiles())
