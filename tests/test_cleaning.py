@@ -29,6 +29,13 @@ def test_typing_is_strict(spark):
         strict_cast(df, {"day": "int"})
 
 
+def test_usual_dates_are_cast_not_matched_to_a_pattern(spark):
+    df = spark.createDataFrame([("2024-02-29",), ("0001-01-01",), ("9999-12-31",)], "day string")
+    typed = strict_cast(df, {"day": "date"})
+    assert "gettimestamp" not in typed._jdf.queryExecution().optimizedPlan().toString()
+    assert [r.day for r in typed.collect()] == [dt.date(2024, 2, 29), dt.date(1, 1, 1), dt.date(9999, 12, 31)]
+
+
 def test_invalid_values_are_masked_and_kept_aside(spark):
     df = spark.createDataFrame([(" a@b.de",), ("a@@b.de",), (" ",), (None,)], "email string")
     assert [(r.email, r.email_raw) for r in clean_email(df).collect()] == [("a@b.de", "a@b.de"), (None, "a@@b.de"), (None, None), (None, None)]
