@@ -1,13 +1,15 @@
 """Marts kept up to date with newly loaded rows, recomputing only what these touch.
 
 Each run adds a layer to what is stored: the new customer and subscription rows
-as exported, and the new invoices as totals per subscription and month. It then
+as exported, and the new invoices as totals per subscription and month and per
+subscription alone. It then
 writes new copies of the three marts and commits all of it together, so readers
 keep the earlier marts until then, and a stopped run leaves nothing behind that
 a later one would read.
 
 - MRR and churn are sums over subscriptions: the touched subscriptions' earlier
-  figures are taken out and their new ones put in.
+  figures are taken out and their new ones put in. For a subscription that only
+  got invoices, these are the figures of the months of these invoices.
 - Customer rows are replaced for customers that own a touched subscription or
   have new rows themselves.
 
@@ -30,7 +32,7 @@ from billwise.sources.files import new_run_id
 from billwise.sources.raw import BUSINESS_COLUMNS, RAW_TABLES
 from billwise.sources.sinks import commit_run, published_runs, replace_load, run_path
 
-LAYERS = ("raw_customers", "raw_subscriptions", "invoice_totals")
+LAYERS = ("raw_customers", "raw_subscriptions", "invoice_totals", "subscription_totals")
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
@@ -49,6 +51,11 @@ def _merged(totals: DataFrame) -> DataFrame:
     )
 
 
+def _per_subscription(totals: DataFrame) -> DataFrame:
+    """The totals over all months, with the month left NULL."""
+    return _merged(totals.withColumn("invoice_month", F.lit(None).cast("date")))
+
+
 def _added_up(mart: DataFrame, before: DataFrame, after: DataFrame, keys: list[str]) -> DataFrame:
     """``mart`` with the figures ``before`` replaced by those ``after``."""
     figures = [c for c in mart.columns if c not in keys]
@@ -91,6 +98,7 @@ def update_marts(
 
     layer = {t: store(t, new[t].select(*BUSINESS_COLUMNS[t]).distinct()) for t in LAYERS[:2]}
     layer["invoice_totals"] = store("invoice_totals", marts.invoice_totals(new["raw_invoices"], cfg))
+    layer["subscription_totals"] = store("subscription_totals", _per_subscription(layer["invoice_totals"]))
     if runs:
         earlier = {t: spark.read.parquet(*[run_path(root, t, r) for r in runs]) for t in LAYERS}
         last = {t: spark.read.parquet(run_path(root, t, runs[-1])) for t in (*MART_NAMES, "plans")}
@@ -107,12 +115,26 @@ def _store_all(store, layer: dict[str, DataFrame], cfg: BillingConfig) -> None:
     base = store("touched_subscriptions", staging.base_subscriptions(layer["raw_subscriptions"], cfg))
     subs = staging.stg_subscriptions(base, cfg)
     months = marts.subscription_months(layer["invoice_totals"], base)
-    spine = marts.spine_from_subscription_months(subs, months, cfg)
+    totals = layer["subscription_totals"]
+    lifetimes = marts.subscription_months(totals, base)
+    spine = store("spine", marts.spine_from_subscription_months(subs, lifetimes, cfg))
     store("plans", subs.select("plan_name").distinct())
     store("fct_mrr_monthly_by_plan", marts.mrr_from_subscription_months(months, subs, spine))
     store("fct_churn_monthly", marts.fct_churn_monthly(subs, spine, cfg))
     customers = staging.stg_customers(layer["raw_customers"], base, cfg)
-    store("dim_customer_ltv", marts.dim_customer_ltv(customers, subs, base, layer["invoice_totals"], months, cfg))
+    store("dim_customer_ltv", marts.dim_customer_ltv(customers, subs, base, totals, lifetimes, cfg))
+
+
+def _changed_months(totals: DataFrame, layer: dict[str, DataFrame], raw_id: Column) -> DataFrame:
+    """Totals of the months with new invoices, and all months of subscriptions with new rows of their own.
+
+    Invoices without a subscription id belong to no subscription, so they are left out.
+    """
+    versions = layer["raw_subscriptions"].select(raw_id.alias("subscription_id")).distinct().hint("shuffle_hash")
+    billed = layer["invoice_totals"].select("subscription_id", "invoice_month").hint("shuffle_hash")
+    all_months = totals.join(versions, "subscription_id", "left_semi")
+    others = totals.join(versions, "subscription_id", "left_anti").join(billed, ["subscription_id", "invoice_month"], "left_semi")
+    return all_months.unionByName(others.where("subscription_id is not null"))
 
 
 def _store_changed(
@@ -130,19 +152,21 @@ def _store_changed(
     needed = _only(owned, owner, owners).select("subscription_id").union(touched).distinct()
     base = staging.base_subscriptions(_only(everything["raw_subscriptions"], raw_id, needed), cfg)
     base = store("touched_subscriptions", base)
-    totals = _merged(_only(everything["invoice_totals"], sub_id, base.select(sub_id).distinct()))
+    totals = _merged(_only(everything["subscription_totals"], sub_id, base.select(sub_id).distinct()))
+    # The earlier totals of the months that change.
+    old_sums = store("touched_totals", _changed_months(earlier["invoice_totals"], layer, raw_id))
 
     def of_touched(base_subs: DataFrame, sums: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Usable subscriptions and their invoice months."""
-        return staging.stg_subscriptions(base_subs, cfg), marts.subscription_months(_merged(_only(sums, sub_id, touched)), base_subs)
+        """Usable subscriptions and those of their invoice months that change."""
+        return staging.stg_subscriptions(base_subs, cfg), marts.subscription_months(_merged(sums), base_subs)
 
-    subs, months = of_touched(_only(base, sub_id, touched), everything["invoice_totals"])
+    subs, months = of_touched(_only(base, sub_id, touched), old_sums.unionByName(layer["invoice_totals"]))
     old_base = staging.base_subscriptions(_only(earlier["raw_subscriptions"], raw_id, touched), cfg)
-    old_subs, old_months = of_touched(old_base, earlier["invoice_totals"])
+    old_subs, old_months = of_touched(store("replaced_subscriptions", old_base), old_sums)
 
     # New rows can only move the first month back and add plans.
     old_spine = last["fct_churn_monthly"].select(F.col("churn_month").alias("month_start"))
-    spine = old_spine.union(marts.spine_from_subscription_months(subs, months, cfg)).distinct()
+    spine = store("spine", old_spine.union(marts.spine_from_subscription_months(subs, months, cfg)).distinct())
     plans = store("plans", last["plans"].union(subs.select("plan_name")).distinct())
     mrr = _added_up(
         last["fct_mrr_monthly_by_plan"],
