@@ -7,6 +7,7 @@ table instead of one scan per check.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -21,10 +22,29 @@ def check_not_null(df: DataFrame, col: str) -> DataFrame:
     return df.filter(F.col(col).isNull())
 
 
-def check_unique(df: DataFrame, col: str, value_col: str = "value") -> DataFrame:
-    """One row per non-NULL value held by more than one row, with its ``occurrences``."""
+ROWS_PER_TASK = 1_000_000
+
+
+def spread_by_key(df: DataFrame, key: str, rows: int | None) -> DataFrame:
+    """``df`` dealt by ``key`` over enough tasks that each groups about ``ROWS_PER_TASK`` of the ``rows``.
+
+    Grouping by a nearly unique key holds every row of a task in memory, so the
+    number of tasks has to follow the number of rows. With ``rows`` None, Spark
+    chooses it.
+    """
+    if rows is None:
+        return df
+    tasks = max(math.ceil(rows / ROWS_PER_TASK), df.sparkSession.sparkContext.defaultParallelism)
+    return df.repartition(tasks, key)
+
+
+def check_unique(df: DataFrame, col: str, value_col: str = "value", rows: int | None = None) -> DataFrame:
+    """One row per non-NULL value held by more than one row, with its ``occurrences``.
+
+    Give the rough number of ``rows`` of a large table, see ``spread_by_key``.
+    """
     return (
-        df.filter(F.col(col).isNotNull())
+        spread_by_key(df.filter(F.col(col).isNotNull()), col, rows)
         .groupBy(F.col(col).alias(value_col))
         .agg(F.count(F.lit(1)).alias("occurrences"))
         .filter(F.col("occurrences") > 1)
@@ -135,34 +155,39 @@ def multiset_difference(
     missing: str = "missing",
     extra: str = "extra",
     out_key: str = "id",
+    rows: int | None = None,
 ) -> DataFrame:
     """Compare two key columns as multisets, NULL equal to NULL.
 
     Emits ``(missing, key)`` once per occurrence in ``left`` beyond its count in
     ``right`` and ``(extra, key)`` once per occurrence in ``right`` beyond
     ``left``. One signed count per key replaces two EXCEPT ALL passes; rows are
-    expanded only for the excess, in bounded chunks.
+    expanded only for the excess, in bounded chunks. Give the rough number of
+    ``rows`` of two large sides, see ``spread_by_key``.
     """
     signed = left.select(F.col(key).alias(out_key), F.lit(1).alias("_d")).unionByName(
         right.select(F.col(key).alias(out_key), F.lit(-1).alias("_d"))
     )
-    net = signed.groupBy(out_key).agg(F.sum("_d").alias("_net")).filter(F.col("_net") != 0)
+    net = spread_by_key(signed, out_key, rows).groupBy(out_key).agg(F.sum("_d").alias("_net")).filter(F.col("_net") != 0)
     problem = F.when(F.col("_net") > 0, F.lit(missing)).otherwise(F.lit(extra))
     excess = net.select(problem.alias("problem"), F.col(out_key), F.abs(F.col("_net")).cast("bigint").alias("_n"))
     return repeat_rows(excess, "_n")
 
 
-def matching_pairs(left: DataFrame, right: DataFrame, key: str, label: str = "both", out_key: str = "id") -> DataFrame:
+def matching_pairs(
+    left: DataFrame, right: DataFrame, key: str, label: str = "both", out_key: str = "id", rows: int | None = None
+) -> DataFrame:
     """``(label, key)`` once per pair of a left row and a right row with an equal non-NULL key.
 
     Counts are taken per key on each side first, so the pairs are generated
-    from two numbers rather than by a join that would repeat both sides.
+    from two numbers rather than by a join that would repeat both sides. Give
+    the rough number of ``rows`` of two large sides, see ``spread_by_key``.
     """
     sides = left.select(F.col(key).alias(out_key), F.lit(1).alias("_l"), F.lit(0).alias("_r")).unionByName(
         right.select(F.col(key).alias(out_key), F.lit(0).alias("_l"), F.lit(1).alias("_r"))
     )
     counts = (
-        sides.filter(F.col(out_key).isNotNull())
+        spread_by_key(sides.filter(F.col(out_key).isNotNull()), out_key, rows)
         .groupBy(out_key)
         .agg(F.sum("_l").alias("_nl"), F.sum("_r").alias("_nr"))
         .filter((F.col("_nl") > 0) & (F.col("_nr") > 0))

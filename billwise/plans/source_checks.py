@@ -72,7 +72,7 @@ def source_not_null_checks(raw: dict[str, DataFrame]) -> DataFrame:
 
 def source_unique_checks(raw: dict[str, DataFrame]) -> DataFrame:
     """Raw key values held by more than one row, compared as exact text."""
-    parts = [_tagged(check_unique(raw[t], c), t, c) for t, c in SOURCE_UNIQUE.items()]
+    parts = [_tagged(check_unique(raw[t], c, rows=raw[t].count()), t, c) for t, c in SOURCE_UNIQUE.items()]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 

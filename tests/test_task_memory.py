@@ -1,12 +1,14 @@
 """Queries over invoices stream them through each task instead of sorting them or holding a group for each."""
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from billwise import jobs
+from billwise.operators import checks
 from billwise.operators.checks import check_unique_combination
 
 from conftest import data_root
@@ -49,6 +51,18 @@ def test_partial_and_full_counts_are_in_different_tasks(spark):
     assert sorted(map(tuple, repeated.collect()), key=str) == [("a", 1, 2), (None, 1, 2)]
 
 
+@pytest.mark.parametrize("query", ["invoices_dispositioned", "model_unique_checks"])
+def test_more_invoices_are_counted_in_more_tasks(spark, monkeypatch, query):
+    root = str(data_root() / "odd")
+    expected = sorted(map(tuple, getattr(jobs, query)(spark, root).collect()), key=str)
+    invoices = jobs.models_at(spark, root).invoice_rows
+    monkeypatch.setattr(checks, "ROWS_PER_TASK", invoices / 50)
+    spread = getattr(jobs, query)(spark, root)
+    tasks = re.findall(r", (\d+)\), REPARTITION_BY_NUM", plan_of(spread))
+    assert tasks and min(map(int, tasks)) >= 50
+    assert sorted(map(tuple, spread.collect()), key=str) == expected
+
+
 def _tables(spark, months):
     """One subscription from 2025-11 with an invoice of each amount in ``months``."""
     sub = {"subscription_id": "S1", "customer_id": "C1", "plan_name": "growth", "monthly_price": "50", "start_date": "2025-11-05", "status": "active"}
