@@ -113,7 +113,8 @@ def model_unique_checks(m: BillingModels) -> DataFrame:
     for model, col in MODEL_UNIQUE:
         df = m.model(model)
         as_text = F.date_format(col, "yyyy-MM-dd") if dict(df.dtypes)[col] == "date" else F.col(col)
-        dup = check_unique(df.select(as_text.alias(col)), col)
+        rows = m.invoice_rows if col == "invoice_id" else None
+        dup = check_unique(df.select(as_text.alias(col)), col, rows=rows)
         parts.append(dup.select(F.lit(model).alias("model"), F.lit(col).alias("column_name"), "value", "occurrences"))
     return _union(parts)
 
