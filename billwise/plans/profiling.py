@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billwise.config import BillingConfig
@@ -48,18 +50,22 @@ def malformed_value_scan(raw: dict[str, DataFrame], cfg: BillingConfig) -> DataF
     decimal that fits its column once rounded to cents. Any row here must fail
     a refresh before it publishes.
     """
-    out = None
+    malformed: dict[str, dict[str, Column]] = {}
     for table, col, kind, precision in TYPED_COLUMNS:
         text = blank_to_null(col)
         ok = is_valid_date(text, cfg.date_format) if kind == "date" else is_valid_decimal(text, precision)
-        bad = raw[table].filter(text.isNotNull() & ~ok).select(
-            F.lit(table).alias("source_table"),
-            F.lit(col).alias("column_name"),
-            F.col("_row_id").alias("row_id"),
-            F.col(col).alias("value"),
-        )
-        out = bad if out is None else out.unionByName(bad)
-    return out
+        malformed.setdefault(table, {})[col] = text.isNotNull() & ~ok
+    return reduce(DataFrame.unionByName, [_malformed_values(raw[t], t, bad) for t, bad in malformed.items()])
+
+
+def _malformed_values(df: DataFrame, table: str, malformed: dict[str, Column]) -> DataFrame:
+    """One row per malformed value of ``df``, found in one pass; ``malformed`` tells per column whether a row's is."""
+    values = [
+        F.when(bad, F.struct(F.lit(col).alias("column_name"), F.col("_row_id").alias("row_id"), F.col(col).alias("value")))
+        for col, bad in malformed.items()
+    ]
+    rows = df.filter(reduce(Column.__or__, malformed.values()))
+    return rows.select(F.lit(table).alias("source_table"), F.inline(F.array_compact(F.array(*values))))
 
 
 def normalized_value_variants(raw: dict[str, DataFrame], cfg: BillingConfig) -> DataFrame:

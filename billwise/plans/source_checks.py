@@ -195,19 +195,20 @@ def no_invoice_after_cancellation(
 ) -> DataFrame:
     """Raw invoices dated after their raw subscription's end date, whatever the status.
 
-    Only subscriptions with an end date and invoices with a date can violate,
-    so both sides are filtered before the equi-join on the raw id.
+    Only subscriptions with an end date can violate, so they are filtered before
+    the equi-join on the raw id. A filter on the invoice date, or a comparison
+    that implies one, would read every date text twice.
     """
     inv = raw_inv.select(
         "invoice_id",
         F.col("subscription_id").alias("_sid"),
         _raw_date("invoice_date", "raw_invoices.invoice_date", cfg).alias("invoice_date"),
-    ).filter(F.col("_sid").isNotNull() & F.col("invoice_date").isNotNull())
+    ).filter(F.col("_sid").isNotNull())
     subs = raw_subs.select(
         "subscription_id", _raw_date("end_date", "raw_subscriptions.end_date", cfg).alias("end_date")
     ).filter(F.col("subscription_id").isNotNull() & F.col("end_date").isNotNull())
     joined = salted_join(inv, subs, "_sid", "subscription_id", "inner", hot_subscription_ids, cfg.salt_buckets)
     return (
-        joined.filter(F.col("invoice_date") > F.col("end_date"))
+        joined.filter(F.coalesce(F.col("invoice_date") > F.col("end_date"), F.lit(False)))
         .select("invoice_id", "subscription_id", "invoice_date", "end_date")
     )
