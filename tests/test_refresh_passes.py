@@ -1,11 +1,16 @@
 """The refresh types and copies each raw row as few times as it can, with unchanged figures."""
 
+from billwise import jobs
 from billwise.config import DEFAULT_CONFIG as CFG
 from billwise.plans import BillingModels, marts, profiling, source_checks
-from billwise.sources.raw import read_raw_tables
+from billwise.session import work_root
+from billwise.sources.csv import write_export
+from billwise.sources.files import glob_paths
+from billwise.sources.raw import BUSINESS_COLUMNS, read_raw_tables
 
 from conftest import data_root
 from helpers import raw_tables
+from test_checks import good_tables
 from test_staging_rules import inv, sub
 
 
@@ -60,3 +65,12 @@ def test_malformed_values_are_found_in_one_pass_per_table(spark):
     bad = raw_tables(spark, (), [sub("S1", start="2026-13-01", price="x")], [inv("I1", "S1", amount="1,5"), inv("I2", "S1")])
     found = profiling.malformed_value_scan(bad, CFG).collect()
     assert sorted((r.column_name, r.value) for r in found) == [("amount", "1,5"), ("monthly_price", "x"), ("start_date", "2026-13-01")]
+
+
+def test_bootstrap_copies_the_exports_once(spark, tmp_root):
+    for table, df in good_tables(spark).items():
+        write_export(df.select(*BUSINESS_COLUMNS[table]), f"{tmp_root}/once/{table}.csv")
+    copies = f"{work_root(spark)}/*/*/raw/raw_invoices/run=*"
+    before = set(glob_paths(spark, copies))
+    assert jobs.bootstrap_billing_from(spark, f"{tmp_root}/once").first().paid_invoices == 2
+    assert len(set(glob_paths(spark, copies)) - before) == 1
